@@ -98,6 +98,24 @@ def ntz(text: str) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
+MICROS_PER_DAY = 86_400_000_000
+
+
+def wall_clock_micros(ts: str | Column) -> Column:
+    """Microseconds from 1970-01-01 00:00:00 to a zone-less timestamp, by its wall clock.
+
+    Built from the date and time fields, so no session time zone (and no
+    daylight-saving shift) enters the result.
+    """
+    c = col_of(ts)
+    return (
+        F.unix_date(F.to_date(c)).cast("long") * F.lit(MICROS_PER_DAY)
+        + F.hour(c).cast("long") * F.lit(3_600_000_000)
+        + F.minute(c).cast("long") * F.lit(60_000_000)
+        + (F.extract(F.lit("SECOND"), c) * F.lit(1_000_000)).cast("long")
+    )
+
+
 def month_bounds(year: int, month: int) -> tuple[Column, Column]:
     """Half-open ``[start, end)`` timestamps of a calendar month.
 
