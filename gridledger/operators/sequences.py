@@ -6,7 +6,11 @@ that task becomes the whole job. ``previous_value`` computes the same result in
 slices: the sequence of each key is cut by a slice column that never decreases
 along the order (a month of the sequence's timestamp, say). The lag runs inside
 each (key, slice); the first row of each slice then takes the last value of the
-key's previous non-empty slice, found from one summary row per (key, slice).
+key's previous non-empty slice, carried over from one summary row per slice.
+
+The window and the final join use the same NULL-safe key columns, so the rows
+are shuffled once by (key, slice) and the join reuses that partitioning; only
+the small per-slice summary moves again.
 """
 
 from __future__ import annotations
@@ -16,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_KEYS = ["_k", "_k_null", "_s", "_s_null"]
+
 
 def previous_value(
     df: DataFrame,
@@ -33,30 +39,28 @@ def previous_value(
     when ``order`` starts with ``ts``. NULL keys form one sequence.
     """
     ordering = [F.col(c).asc_nulls_first() for c in order]
-    sliced = df.withColumn("_slice", slice_expr)
-    in_slice = Window.partitionBy(key, "_slice").orderBy(*ordering)
-    sliced = sliced.withColumn("_prev", F.lag(value, 1).over(in_slice)).withColumn(
-        "_pos", F.row_number().over(in_slice)
+    keyed = df.withColumn("_slice", slice_expr).select(
+        "*",
+        F.coalesce(F.col(key).cast("string"), F.lit("")).alias("_k"),
+        F.col(key).isNull().alias("_k_null"),
+        F.coalesce(F.col("_slice").cast("string"), F.lit("")).alias("_s"),
+        F.col("_slice").isNull().alias("_s_null"),
     )
-    # Struct ordering puts NULL fields first, matching the ascending NULLS FIRST order.
-    last_of_slice = sliced.groupBy(key, "_slice").agg(
-        F.max_by(F.col(value), F.struct(*[F.col(c) for c in order])).alias("_last")
+    in_slice = Window.partitionBy(*_KEYS).orderBy(*ordering)
+    whole_slice = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sliced = keyed.select(
+        "*",
+        F.lag(value, 1).over(in_slice).alias("_prev"),
+        F.row_number().over(in_slice).alias("_pos"),
+        F.last(value).over(whole_slice).alias("_last"),
     )
-    across = Window.partitionBy(key).orderBy(F.col("_slice").asc_nulls_first())
-    carried = last_of_slice.select(
-        F.col(key).alias("_key"),
-        F.col("_slice").alias("_slice_key"),
-        F.lag("_last", 1).over(across).alias("_carried"),
-    )
-    firsts = (
+    across = Window.partitionBy("_k", "_k_null").orderBy(F.col("_slice").asc_nulls_first())
+    carried = (
         sliced.where(F.col("_pos") == 1)
-        .join(
-            carried,
-            F.col(key).eqNullSafe(F.col("_key")) & F.col("_slice").eqNullSafe(F.col("_slice_key")),
-            "left",
-        )
-        .withColumn(out, F.col("_carried"))
-        .drop("_key", "_slice_key", "_carried")
+        .select(*_KEYS, F.lag("_last", 1).over(across).alias("_carried"))
+    )
+    return (
+        sliced.join(carried, _KEYS, "left")
+        .withColumn(out, F.when(F.col("_pos") == 1, F.col("_carried")).otherwise(F.col("_prev")))
+        .drop(*_KEYS, "_slice", "_prev", "_pos", "_last", "_carried")
     )
-    rest = sliced.where(F.col("_pos") > 1).withColumn(out, F.col("_prev"))
-    return firsts.unionByName(rest).drop("_slice", "_prev", "_pos")
