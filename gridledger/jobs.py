@@ -438,15 +438,10 @@ def stream_daily_consumption(spark: SparkSession, folder: str) -> DataFrame:
     root = run_folder(spark, "stream_daily_consumption")
     changes = _latest_changes(spark, folder, root)
     _await([feed_streams.start_daily_totals(changes, f"{root}/daily", f"{root}/checkpoints/daily", AVAILABLE_NOW)])
-    schema = T.StructType(
-        [
-            T.StructField("contract_id", T.StringType()),
-            T.StructField("fecha", T.DateType()),
-            T.StructField("kwh_diario", T.DoubleType()),
-            T.StructField("lecturas", T.LongType()),
-        ]
-    )
-    return _read_or_empty(spark, f"{root}/daily", schema)
+    try:
+        return feed_streams.read_daily_totals(spark, f"{root}/daily")
+    except AnalysisException:
+        return spark.createDataFrame([], "contract_id string, fecha date, kwh_diario double, lecturas bigint")
 
 
 def stream_reading_anomalies(spark: SparkSession, folder: str) -> DataFrame:
