@@ -99,12 +99,8 @@ def conform_meter_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 def enforce_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
     root = run_folder(spark, "enforce_foreign_keys")
-    tables = _t(spark, folder)
-    good, rejected = integrity.accepted_tables(tables)
-    for name, df in good.items():
-        df.write.parquet(f"{root}/accepted/{name}")
-        rejected[name].write.parquet(f"{root}/rejected/{name}")
-    return integrity.enforce_foreign_keys(tables)
+    integrity.write_foreign_key_split(_t(spark, folder), root)
+    return integrity.stored_verdicts(spark, root)
 
 
 def restrict_expired_contract_deletes(spark: SparkSession, folder: str) -> DataFrame:
@@ -191,7 +187,7 @@ def refresh_kpi_periods(spark: SparkSession, folder: str) -> DataFrame:
 def daily_kpi_refresh(spark: SparkSession, folder: str) -> DataFrame:
     root = run_folder(spark, "daily_kpi_refresh")
     return refresh.daily_kpi_refresh(
-        _t(spark, folder), f"{root}/kpi_dashboard", f"{root}/kpi_summary", RUN_DATE
+        _t(spark, folder), f"{root}/kpi_dashboard", f"{root}/kpi_summary", RUN_DATE, f"{root}/checked"
     )
 
 

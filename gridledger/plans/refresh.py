@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from gridledger.functions.expressions import exact_sum
 from gridledger.plans.dashboard import KPI_DASHBOARD_SQL, kpi_dashboard
-from gridledger.sources.integrity import accepted_tables
+from gridledger.sources.integrity import write_foreign_key_split
 from gridledger.sources.tables import Tables
 
 SUMMARY_SCHEMA = T.StructType(
@@ -81,13 +81,16 @@ def refresh_kpi_periods(
 
 
 def daily_kpi_refresh(
-    tables: Tables, dashboard_path: str, summary_path: str, as_of: str | dt.date
+    tables: Tables, dashboard_path: str, summary_path: str, as_of: str | dt.date, work_folder: str
 ) -> DataFrame:
     """Drop orphan rows, save the KPI dashboard and the period summary; return the dashboard.
 
-    The returned frame is read back from the saved dashboard table.
+    The tables are first split by their references into ``work_folder`` (see
+    ``write_foreign_key_split``), so the dashboard's branches read stored
+    accepted rows instead of re-checking references each. The returned frame
+    is read back from the saved dashboard table.
     """
-    good, _ = accepted_tables(tables)
+    good = write_foreign_key_split(tables, work_folder)
     kpi_dashboard(good).write.mode("overwrite").parquet(dashboard_path)
     kpi_summary(good.bills, as_of).write.mode("overwrite").parquet(summary_path)
     return good.bills.sparkSession.read.parquet(dashboard_path)

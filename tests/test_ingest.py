@@ -3,6 +3,7 @@
 Keys, texts and values below are made up for the tests.
 """
 
+import tempfile
 from datetime import datetime as dt
 
 from edge_tables import edge_tables
@@ -112,6 +113,12 @@ def test_foreign_keys_cascade(spark):
     good, rejected = integrity.accepted_tables(t)
     for name, df in t.items():
         assert getattr(good, name).count() + rejected[name].count() == df.count()
+    folder = tempfile.mkdtemp(prefix="fk-split-")
+    stored = integrity.write_foreign_key_split(t, folder)
+    for name, df in good.items():
+        assert sorted(map(tuple, getattr(stored, name).collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
+    verdicts = {(r.table_name, r.row_id): r.accepted for r in integrity.stored_verdicts(spark, folder).collect()}
+    assert verdicts == marks
 
 
 def test_delete_restrictions(spark):

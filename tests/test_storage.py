@@ -97,8 +97,8 @@ def test_partial_refresh_replaces_and_drops_only_listed_periods(spark):
 def test_daily_refresh_is_repeatable(spark):
     t = edge_tables(spark)
     root = _folder()
-    first = refresh.daily_kpi_refresh(t, f"{root}/d", f"{root}/s", "2025-01-01").collect()
-    second = refresh.daily_kpi_refresh(t, f"{root}/d", f"{root}/s", "2025-01-01").collect()
+    first = refresh.daily_kpi_refresh(t, f"{root}/d", f"{root}/s", "2025-01-01", f"{root}/w").collect()
+    second = refresh.daily_kpi_refresh(t, f"{root}/d", f"{root}/s", "2025-01-01", f"{root}/w").collect()
     assert sorted(map(tuple, first), key=str) == sorted(map(tuple, second), key=str)
     periods = {r.period for r in first}
     assert "2024-10" not in periods and "2024-07" in periods
