@@ -222,9 +222,23 @@ def top_consumers(spark: SparkSession, folder: str) -> DataFrame:
     return consumption.top_consumers(read_table(spark, folder, "consumptions"))
 
 
+def readings_outside_contract(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return consumption.readings_outside_contract(t.consumptions, t.contracts)
+
+
 # Billing and collections
 
 
+def bill_reissues(spark: SparkSession, folder: str) -> DataFrame:
+    return collections.bill_reissues(read_table(spark, folder, "bills"))
+
+
+def unpaid_bills_aging(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return collections.unpaid_bills_aging(t.bills, t.payments, as_of=RUN_DATE)
+
+
 def billing_by_period(spark: SparkSession, folder: str) -> DataFrame:
     return collections.billing_by_period(read_table(spark, folder, "bills"))
 

@@ -180,6 +180,68 @@ def recovery_by_horizon(
     )
 
 
+def bill_reissues(bills: DataFrame, cancelled: str = "cancelled") -> DataFrame:
+    """Contract and period pairs billed more than once.
+
+    Per pair: the number of bills, how many are cancelled, and the first and
+    last cutoff. Bills without a contract or a period are not pairs.
+    """
+    return (
+        bills.where(F.col("contract_id").isNotNull() & F.col("period").isNotNull())
+        .groupBy("contract_id", "period")
+        .agg(
+            F.count(F.lit(1)).alias("facturas"),
+            F.count_if(label_in("status", [cancelled])).cast("bigint").alias("canceladas"),
+            F.min("cuttoff_date").alias("primera_fecha_corte"),
+            F.max("cuttoff_date").alias("ultima_fecha_corte"),
+        )
+        .where(F.col("facturas") > 1)
+    )
+
+
+AGING_BUCKETS = ((30, "0-30"), (60, "31-60"), (90, "61-90"))
+OLDEST_BUCKET = ">90"
+
+
+def unpaid_bills_aging(
+    bills: DataFrame,
+    payments: DataFrame,
+    as_of: str = "2025-01-01",
+    statuses: Sequence[str] = ("paid", "completed"),
+    cancelled: str = "cancelled",
+) -> DataFrame:
+    """Receivables aging: positive, uncancelled bills unpaid at the end of ``as_of``.
+
+    A bill is paid when it has a successful payment made on or before
+    ``as_of``, or one without a time. Bills with a cutoff after ``as_of`` or
+    without one are left out. Per period and age bucket (days from cutoff day
+    to ``as_of``): the number of bills and the amount.
+    """
+    end = F.lit(as_of).cast("date")
+    paid = (
+        payments.where(
+            label_in("status", statuses)
+            & F.col("bill_id").isNotNull()
+            & (F.col("paid_at").isNull() | (F.to_date("paid_at") <= end))
+        )
+        .select(F.col("bill_id").alias("_paid"))
+        .distinct()
+    )
+    open_bills = bills.where(
+        (F.col("total") > 0)
+        & F.col("cuttoff_date").isNotNull()
+        & (F.to_date("cuttoff_date") <= end)
+        & ~F.coalesce(label_in("status", [cancelled]), F.lit(False))
+    ).join(paid, F.col("id") == F.col("_paid"), "left_anti")
+    age = F.datediff(end, F.col("cuttoff_date"))
+    bucket = F.lit(OLDEST_BUCKET)
+    for limit, label in reversed(AGING_BUCKETS):
+        bucket = F.when(age <= limit, F.lit(label)).otherwise(bucket)
+    return open_bills.groupBy("period", bucket.alias("antiguedad")).agg(
+        F.count(F.lit(1)).alias("facturas"), exact_sum("total").alias("monto")
+    )
+
+
 # Reference SQL (DuckDB) for the jobs above, over tables registered as views.
 
 
@@ -284,3 +346,30 @@ COLLECTION_COHORT_ANY_SUCCESS_SQL = _cohort_sql(("paid", "completed"))
 RECOVERY_BY_HORIZON_SQL = _recovery_sql(("completed",))
 RECOVERY_FIRST_PAYMENT_SQL = _recovery_sql(("completed",), first_only=True)
 RECOVERY_ANY_SUCCESS_SQL = _recovery_sql(("paid", "completed"))
+
+BILL_REISSUES_SQL = """
+SELECT contract_id, period, COUNT(*) AS facturas,
+       CAST(COUNT(*) FILTER (WHERE lower(strip_accents(status)) = 'cancelled') AS BIGINT) AS canceladas,
+       MIN(cuttoff_date) AS primera_fecha_corte, MAX(cuttoff_date) AS ultima_fecha_corte
+FROM bills WHERE contract_id IS NOT NULL AND period IS NOT NULL
+GROUP BY contract_id, period HAVING COUNT(*) > 1
+"""
+
+UNPAID_BILLS_AGING_SQL = """
+WITH paid AS (
+  SELECT DISTINCT bill_id FROM payments
+  WHERE (lower(strip_accents(status)) = 'paid' OR lower(strip_accents(status)) = 'completed')
+    AND bill_id IS NOT NULL AND (paid_at IS NULL OR CAST(paid_at AS DATE) <= DATE '2025-01-01')
+),
+o AS (
+  SELECT b.*, DATE '2025-01-01' - CAST(b.cuttoff_date AS DATE) AS age FROM bills b
+  WHERE b.total > 0 AND b.cuttoff_date IS NOT NULL AND CAST(b.cuttoff_date AS DATE) <= DATE '2025-01-01'
+    AND NOT COALESCE(lower(strip_accents(b.status)) = 'cancelled', FALSE)
+    AND NOT EXISTS (SELECT 1 FROM paid p WHERE p.bill_id = b.id)
+)
+SELECT period,
+  CASE WHEN age <= 30 THEN '0-30' WHEN age <= 60 THEN '31-60' WHEN age <= 90 THEN '61-90' ELSE '>90' END
+      AS antiguedad,
+  COUNT(*) AS facturas, CAST(SUM(CAST(total AS DECIMAL(28,6))) AS DOUBLE) AS monto
+FROM o GROUP BY 1, 2
+"""

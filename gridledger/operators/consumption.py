@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from gridledger.functions.expressions import (
     calendar_day,
+    exact,
     exact_sum,
     live_filter,
     month_bounds,
@@ -176,6 +177,38 @@ def top_consumers(consumptions: DataFrame, n: int = 100, live: str = "empty") ->
     )
 
 
+def readings_outside_contract(
+    consumptions: DataFrame, contracts: DataFrame, live: str = "empty"
+) -> DataFrame:
+    """Per contract and month, live readings dated outside the contract's dates.
+
+    A reading day is outside when it is before the start day or after the end
+    day (an open contract has no end). Readings are first reduced to one row
+    per (contract, day), so the join with contracts moves daily sums rather
+    than hourly rows, and a very large contract is already spread over days.
+    """
+    daily = (
+        consumptions.where(live_filter(live) & F.col("contract_id").isNotNull() & F.col("date").isNotNull())
+        .groupBy("contract_id", calendar_day("date").alias("_day"))
+        .agg(F.count(F.lit(1)).alias("_n"), F.sum(exact("kwh")).alias("_kwh"))
+    )
+    spans = contracts.select(
+        F.col("contract_id").alias("_contract"),
+        calendar_day("start_date").alias("_start"),
+        calendar_day("end_date").alias("_end"),
+    )
+    outside = (F.col("_day") < F.col("_start")) | (F.col("_end").isNotNull() & (F.col("_day") > F.col("_end")))
+    return (
+        daily.join(spans, F.col("contract_id") == F.col("_contract"), "inner")
+        .where(outside)
+        .groupBy("contract_id", F.date_format("_day", "yyyy-MM").alias("month"))
+        .agg(
+            F.sum("_n").cast("bigint").alias("lecturas"),
+            F.sum("_kwh").cast("double").alias("kwh_total"),
+        )
+    )
+
+
 # Reference SQL (DuckDB) for the jobs above, over tables registered as views.
 
 _EXACT_KWH = "CAST(SUM(CAST(kwh AS DECIMAL(28,6))) AS DOUBLE)"
@@ -260,3 +293,13 @@ FROM totals
 ORDER BY kwh_total DESC, contract_id ASC
 LIMIT 100
 """
+
+READINGS_OUTSIDE_CONTRACT_SQL = """
+SELECT m.contract_id, strftime(CAST(m.date AS DATE), '%Y-%m') AS month,
+       COUNT(*) AS lecturas, CAST(SUM(CAST(m.kwh AS DECIMAL(28,6))) AS DOUBLE) AS kwh_total
+FROM consumptions m JOIN contracts c ON m.contract_id = c.contract_id
+WHERE m.deleted_at = '' AND m.date IS NOT NULL
+  AND (CAST(m.date AS DATE) < CAST(c.start_date AS DATE)
+       OR (c.end_date IS NOT NULL AND CAST(m.date AS DATE) > CAST(c.end_date AS DATE)))
+GROUP BY m.contract_id, strftime(CAST(m.date AS DATE), '%Y-%m')
+"""

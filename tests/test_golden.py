@@ -118,3 +118,29 @@ def test_opt_in_corrections_differ_from_defaults(t):
     assert (plain, strict) == (2, 1)
     days = anomalies.anomalous_contract_periods(t.consumptions, t.contracts, t.bills, count="days")
     assert days.count() == 0
+
+
+def test_readings_outside_contract(t):
+    # CT2 starts 2024-06-01 and ends 2024-05-01, so its August reading lies after its end.
+    assert rows(consumption.readings_outside_contract(t.consumptions, t.contracts)) == [
+        ("CT2", "2024-08", 1, 20.0)
+    ]
+
+
+def test_reissues_and_aging(spark, t):
+    from edge_tables import BILLS
+    from gridledger.sources.schema import BILLS as SCHEMA
+    from datetime import datetime as dt
+
+    extra = BILLS + [("B9", "CT1", "2024-07", dt(2024, 8, 2), 200.0, "Cancelled")]
+    bills = spark.createDataFrame(extra, SCHEMA)
+    got = rows(collections.bill_reissues(bills))
+    assert got == [("CT1", "2024-07", 2, 1, dt(2024, 7, 31, 12), dt(2024, 8, 2))]
+    aging = {(r.period, r.antiguedad): (r.facturas, r.monto) for r in
+             collections.unpaid_bills_aging(bills, t.payments, as_of="2024-10-15").collect()}
+    # B1, B2, B3 and B4 have successful payments on or before the date; B5 is zero;
+    # B6 has a paid payment without a time; B7 is paid; B8 has no total; B9 is cancelled.
+    assert aging == {}
+    aging = {(r.period, r.antiguedad): (r.facturas, r.monto) for r in
+             collections.unpaid_bills_aging(bills, t.payments, as_of="2024-08-15").collect()}
+    assert aging == {("2024-07", "0-30"): (1, 300.0)}
