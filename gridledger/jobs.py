@@ -116,11 +116,12 @@ def restrict_cancelled_bill_deletes(spark: SparkSession, folder: str) -> DataFra
 def merge_meter_feed(spark: SparkSession, folder: str) -> DataFrame:
     root = run_folder(spark, "merge_meter_feed")
     raw = read_feed(spark, folder)
-    parsed = feed.parse_feed(raw, reject_repeats=False)
-    parsed.where(F.col("reject_reason").isNotNull()).write.parquet(f"{root}/quarantine")
-    merged = integrity.merge_meter_feed(read_table(spark, folder, "consumptions"), raw)
-    merged.write.parquet(f"{root}/readings")
-    return spark.read.parquet(f"{root}/readings")
+    parse = feed.parse_feed(raw, reject_repeats=False)
+    parse.where(F.col("reject_reason").isNotNull()).write.parquet(f"{root}/quarantine")
+    store = f"{root}/readings"
+    storage.write_readings_by_month(read_table(spark, folder, "consumptions"), store, source="stored")
+    integrity.merge_feed_into_store(spark, store, raw)
+    return storage.read_readings_by_month(spark, store, with_source=True).drop("month")
 
 
 # Storage layouts

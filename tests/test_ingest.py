@@ -130,3 +130,31 @@ def test_delete_restrictions(spark):
     got = {r.bill_id: tuple(r)[1:] for r in integrity.restrict_cancelled_bill_deletes(
         cancelled, t.bill_details, t.payments).collect()}
     assert "B5" not in got and got["B7"] == (1, 1, True) and got["B6"] == (0, 1, True)
+
+
+def test_merge_into_month_store_rewrites_only_touched_months(spark):
+    from gridledger.sinks import storage
+
+    stored = spark.createDataFrame(
+        [
+            ("R1", "CT1", "M1", dt(2024, 12, 1), 1, 1.0, ""),
+            ("R8", "CT1", "M1", dt(2024, 10, 1), 2, 8.0, ""),
+            ("R9", "CT1", "M1", dt(2024, 11, 1), 2, 9.0, ""),
+        ],
+        "id string, contract_id string, meter_id string, date timestamp_ntz, hour int, kwh double, deleted_at string",
+    )
+    rows = [
+        ("R1", "CT1", "M1", "2024-11-30", "1", "3.0", "", dt(2025, 1, 3)),
+        ("R2", "CT1", "M1", "2025-01-01", "1", "5.0", "", dt(2025, 1, 1)),
+        ("R3", "CT1", "M1", "bad", "1", "5.0", "", dt(2025, 1, 1)),
+    ]
+    fd = _feed_rows(spark, rows)
+    store = tempfile.mkdtemp(prefix="store-") + "/readings"
+    storage.write_readings_by_month(stored, store, source="stored")
+    october = sorted(p.name for p in __import__("pathlib").Path(store, "month=2024-10").iterdir())
+    integrity.merge_feed_into_store(spark, store, fd)
+    integrity.merge_feed_into_store(spark, store, fd)
+    back = storage.read_readings_by_month(spark, store, with_source=True).drop("month")
+    expected = integrity.merge_meter_feed(stored, fd)
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
+    assert sorted(p.name for p in __import__("pathlib").Path(store, "month=2024-10").iterdir()) == october
