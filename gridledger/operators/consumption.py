@@ -38,13 +38,21 @@ FROM_ZERO_CHANGE = 999.99
 
 
 def _consumption_summary(readings: DataFrame, keys: list) -> DataFrame:
-    """kWh total, daily mean, day count and row count per ``keys``."""
+    """kWh total, daily mean, day count and row count per ``keys``.
+
+    Aggregated in two explicit steps, first per (keys, day) and then per
+    keys, so the distinct-day count needs no row expansion and the second
+    shuffle carries one row per day instead of one per reading.
+    """
+    per_day = readings.groupBy(*keys, calendar_day("date").alias("_day")).agg(
+        F.sum(exact("kwh")).alias("_kwh"), F.count(F.lit(1)).alias("_rows")
+    )
     return (
-        readings.groupBy(*keys)
+        per_day.groupBy(*keys)
         .agg(
-            exact_sum("kwh").alias("kwh_total"),
-            F.count_distinct(calendar_day("date")).alias("dias_con_consumo"),
-            F.count(F.lit(1)).alias("total_registros"),
+            F.sum("_kwh").cast("double").alias("kwh_total"),
+            F.count("_day").alias("dias_con_consumo"),
+            F.sum("_rows").cast("bigint").alias("total_registros"),
         )
         .withColumn(
             "kwh_promedio_diario",
