@@ -143,7 +143,9 @@ def id_list_summary(
     partition keeps its own smallest IDs before they are merged.
     """
     ids = offenders.select(F.col(id_column).alias("_id"))
-    smallest = ids.where(F.col("_id").isNotNull()).orderBy("_id").limit(max_ids)
+    # NULL IDs sort last and are dropped by collect_list; both branches read the
+    # same subtree, so Spark can reuse its exchanges.
+    smallest = ids.orderBy(F.col("_id").asc_nulls_last()).limit(max_ids)
     tagged = ids.select("_id", F.lit(False).alias("_listed")).unionByName(
         smallest.select("_id", F.lit(True).alias("_listed"))
     )

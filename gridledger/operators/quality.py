@@ -106,15 +106,32 @@ def dq_early_payments(
     return _listed(early_payment_rows(payments, bills, statuses), "id", EARLY_PAYMENTS)
 
 
-def dq_consumption_range(
-    consumptions: DataFrame, max_kwh: float = 15000, live: str = "null"
+def _duplicate_key(strict: bool) -> Column:
+    if strict:
+        return F.struct("contract_id", calendar_day("date").alias("day"), "hour", "meter_id")
+    return F.concat(
+        F.col("contract_id"),
+        F.date_format("date", "yyyy-MM-dd"),
+        F.col("hour").cast("string"),
+        F.coalesce(F.col("meter_id"), F.lit("NULL")),
+    )
+
+
+def reading_checks(
+    consumptions: DataFrame, max_kwh: float = 15000, live: str = "null", strict: bool = False
 ) -> DataFrame:
-    """Readings with negative or extreme kWh among readings selected by ``live``."""
-    readings = consumptions.where(live_filter(live))
-    counts = readings.agg(
+    """One row with every reading-level count the range and duplicate checks need.
+
+    Both checks read the same rows, so one scan and one aggregate serve both.
+    """
+    return consumptions.where(live_filter(live)).agg(
         F.count_if(F.col("kwh") < 0).alias("neg"),
         F.count_if(F.col("kwh") > F.lit(max_kwh)).alias("ext"),
+        (F.count(F.lit(1)) - F.count_distinct(_duplicate_key(strict))).alias("surplus"),
     )
+
+
+def _range_row(counts: DataFrame, max_kwh: float) -> DataFrame:
     n = F.col("neg") + F.col("ext")
     detail = F.when(
         n > 0,
@@ -126,26 +143,55 @@ def dq_consumption_range(
     return _report_row(counts, CONSUMPTION_RANGE, n, detail)
 
 
+def _duplicates_row(counts: DataFrame) -> DataFrame:
+    return _report_row(counts, DUPLICATE_READINGS, F.col("surplus"), F.lit(DUPLICATE_READINGS_DETAIL))
+
+
+def dq_consumption_range(
+    consumptions: DataFrame, max_kwh: float = 15000, live: str = "null"
+) -> DataFrame:
+    """Readings with negative or extreme kWh among readings selected by ``live``."""
+    counts = consumptions.where(live_filter(live)).agg(
+        F.count_if(F.col("kwh") < 0).alias("neg"),
+        F.count_if(F.col("kwh") > F.lit(max_kwh)).alias("ext"),
+    )
+    return _range_row(counts, max_kwh)
+
+
 def dq_consumption_range_live(consumptions: DataFrame, max_kwh: float = 15000) -> DataFrame:
     """The range check over live readings, the rows the analytics read."""
     return dq_consumption_range(consumptions, max_kwh, live="empty")
 
 
-def dq_bill_amounts(bills: DataFrame) -> DataFrame:
-    """Bills with a zero or negative total; a NULL total passes."""
-    counts = bills.agg(F.count_if(F.col("total") <= 0).alias("n"))
+def bill_checks(bills: DataFrame) -> DataFrame:
+    """One row with the bill-level counts of the amount and required-field checks."""
+    return bills.agg(
+        F.count_if(F.col("total") <= 0).alias("n"),
+        F.count_if(F.col("contract_id").isNull() | F.col("period").isNull()).alias("unplaced"),
+    )
+
+
+def _amounts_row(counts: DataFrame) -> DataFrame:
     detail = F.concat(F.lit("Montos negativos o cero: "), F.col("n").cast("string"))
     return _report_row(counts, BILL_AMOUNTS, F.col("n"), detail)
 
 
-def _required_field_counts(companies: DataFrame, contracts: DataFrame, bills: DataFrame) -> DataFrame:
+def dq_bill_amounts(bills: DataFrame) -> DataFrame:
+    """Bills with a zero or negative total; a NULL total passes."""
+    return _amounts_row(bills.agg(F.count_if(F.col("total") <= 0).alias("n")))
+
+
+def _required_field_counts(
+    companies: DataFrame, contracts: DataFrame, bills: DataFrame, unplaced: DataFrame | None = None
+) -> DataFrame:
     nameless = companies.agg(
         F.count_if(F.col("name").isNull() | (F.col("name") == F.lit(""))).alias("n")
     )
     ownerless = contracts.agg(F.count_if(F.col("company_id").isNull()).alias("n"))
-    unplaced = bills.agg(
-        F.count_if(F.col("contract_id").isNull() | F.col("period").isNull()).alias("n")
-    )
+    if unplaced is None:
+        unplaced = bills.agg(
+            F.count_if(F.col("contract_id").isNull() | F.col("period").isNull()).alias("n")
+        )
     return nameless.unionByName(ownerless).unionByName(unplaced).agg(F.sum("n").alias("n"))
 
 
@@ -167,17 +213,8 @@ def dq_duplicate_readings(
     to NULL.
     """
     readings = consumptions.where(live_filter(live))
-    if strict:
-        key = F.struct("contract_id", calendar_day("date").alias("day"), "hour", "meter_id")
-    else:
-        key = F.concat(
-            F.col("contract_id"),
-            F.date_format("date", "yyyy-MM-dd"),
-            F.col("hour").cast("string"),
-            F.coalesce(F.col("meter_id"), F.lit("NULL")),
-        )
-    counts = readings.agg((F.count(F.lit(1)) - F.count_distinct(key)).alias("n"))
-    return _report_row(counts, DUPLICATE_READINGS, F.col("n"), F.lit(DUPLICATE_READINGS_DETAIL))
+    counts = readings.agg((F.count(F.lit(1)) - F.count_distinct(_duplicate_key(strict))).alias("surplus"))
+    return _duplicates_row(counts)
 
 
 def dq_duplicate_readings_strict(consumptions: DataFrame) -> DataFrame:
@@ -208,24 +245,83 @@ def dq_multiple_payments_strict(payments: DataFrame) -> DataFrame:
     return dq_multiple_payments(payments, strict=True)
 
 
-def dq_report(tables: Tables) -> DataFrame:
-    """The nine checks as nine rows, in a fixed order."""
+def _rows_from(summary: DataFrame, rows: list[tuple[int, tuple[str, str, str], Column, Column]]) -> DataFrame:
+    """Several report rows from one single-row summary, computed once for all of them."""
+    cells = [
+        F.struct(
+            F.lit(order).alias("_order"),
+            F.lit(rule[0]).alias("categoria"),
+            F.lit(rule[1]).alias("regla"),
+            count.cast("bigint").alias("registros_problematicos"),
+            F.lit(rule[2]).alias("severidad"),
+            detail.cast("string").alias("elementos_afectados"),
+        )
+        for order, rule, count, detail in rows
+    ]
+    return summary.select(F.explode(F.array(*cells)).alias("_r")).select("_r.*")
+
+
+def dq_report(tables: Tables, max_kwh: float = 15000) -> DataFrame:
+    """The nine checks as nine rows, in a fixed order.
+
+    Checks over the same rows share one aggregate: the range and duplicate
+    checks one pass over the readings, the amount and missing-field checks
+    one pass over the bills (plus the two small counts on companies and
+    contracts). Each shared aggregate is computed once and exploded into its
+    rows, so the largest tables are scanned once for them.
+    """
     t = tables
-    checks = [
-        dq_orphan_contracts(t.contracts, t.companies),
-        dq_orphan_bills(t.bills, t.contracts),
-        dq_contract_dates(t.contracts),
-        dq_early_payments(t.payments, t.bills),
-        dq_consumption_range(t.consumptions),
-        dq_bill_amounts(t.bills),
-        dq_required_fields(t.companies, t.contracts, t.bills),
-        dq_duplicate_readings(t.consumptions),
-        dq_multiple_payments(t.payments),
+    readings = reading_checks(t.consumptions, max_kwh)
+    n_range = F.col("neg") + F.col("ext")
+    range_detail = F.when(
+        n_range > 0,
+        F.concat(
+            F.lit("kWh negativos: "), F.col("neg").cast("string"),
+            F.lit(f", kWh extremos (>{max_kwh:g}): "), F.col("ext").cast("string"),
+        ),
+    )
+    reading_rows = _rows_from(
+        readings,
+        [
+            (5, CONSUMPTION_RANGE, n_range, range_detail),
+            (8, DUPLICATE_READINGS, F.col("surplus"), F.lit(DUPLICATE_READINGS_DETAIL)),
+        ],
+    )
+    billed = bill_checks(t.bills).select(
+        F.explode(F.array(
+            F.struct(F.lit("amount").alias("k"), F.col("n").alias("v")),
+            F.struct(F.lit("required").alias("k"), F.col("unplaced").alias("v")),
+        )).alias("_c")
+    ).select("_c.*")
+    nameless = t.companies.agg(
+        F.count_if(F.col("name").isNull() | (F.col("name") == F.lit(""))).alias("v")
+    ).select(F.lit("required").alias("k"), "v")
+    ownerless = t.contracts.agg(F.count_if(F.col("company_id").isNull()).alias("v")).select(
+        F.lit("required").alias("k"), "v"
+    )
+    counts = billed.unionByName(nameless).unionByName(ownerless).agg(
+        F.sum(F.when(F.col("k") == "amount", F.col("v"))).alias("amount"),
+        F.sum(F.when(F.col("k") == "required", F.col("v"))).alias("required"),
+    )
+    count_rows = _rows_from(
+        counts,
+        [
+            (6, BILL_AMOUNTS, F.col("amount"),
+             F.concat(F.lit("Montos negativos o cero: "), F.col("amount").cast("string"))),
+            (7, REQUIRED_FIELDS, F.col("required"), F.lit(REQUIRED_FIELDS_DETAIL)),
+        ],
+    )
+    single = [
+        (1, dq_orphan_contracts(t.contracts, t.companies)),
+        (2, dq_orphan_bills(t.bills, t.contracts)),
+        (3, dq_contract_dates(t.contracts)),
+        (4, dq_early_payments(t.payments, t.bills)),
+        (9, dq_multiple_payments(t.payments)),
     ]
-    report = checks[0]
-    for check in checks[1:]:
-        report = report.unionByName(check)
-    return report
+    report = reading_rows.unionByName(count_rows)
+    for order, row in single:
+        report = report.unionByName(row.select(F.lit(order).alias("_order"), *REPORT_COLUMNS))
+    return report.orderBy("_order").drop("_order")
 
 
 def dq_offender_rows(tables: Tables, max_kwh: float = 15000) -> DataFrame:
