@@ -228,6 +228,11 @@ def readings_outside_contract(spark: SparkSession, folder: str) -> DataFrame:
     return consumption.readings_outside_contract(t.consumptions, t.contracts)
 
 
+def consumption_by_market_month(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return consumption.consumption_by_market_month(t.consumptions, t.contracts)
+
+
 # Billing and collections
 
 
@@ -240,6 +245,10 @@ def unpaid_bills_aging(spark: SparkSession, folder: str) -> DataFrame:
     return collections.unpaid_bills_aging(t.bills, t.payments, as_of=RUN_DATE)
 
 
+def payment_methods_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return collections.payment_methods_by_month(read_table(spark, folder, "payments"))
+
+
 def billing_by_period(spark: SparkSession, folder: str) -> DataFrame:
     return collections.billing_by_period(read_table(spark, folder, "bills"))
 

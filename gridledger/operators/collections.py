@@ -199,6 +199,31 @@ def bill_reissues(bills: DataFrame, cancelled: str = "cancelled") -> DataFrame:
     )
 
 
+def payment_methods_by_month(
+    payments: DataFrame,
+    statuses: Sequence[str] = ("paid", "completed"),
+    failed: Sequence[str] = ("failed",),
+) -> DataFrame:
+    """Collection channels: per month of payment and method, attempts and outcomes.
+
+    The method is compared in lower case without surrounding spaces; payments
+    without a time fall in a NULL month. Per group: all payments, successful
+    ones (``statuses``), failed ones (``failed``), and the success rate in
+    percent (1 dp). Statuses match ignoring case and accents.
+    """
+    grouped = payments.groupBy(
+        F.date_format("paid_at", "yyyy-MM").alias("month"),
+        F.lower(F.trim(F.col("method"))).alias("method"),
+    ).agg(
+        F.count(F.lit(1)).alias("pagos"),
+        F.count_if(label_in("status", statuses)).cast("bigint").alias("exitosos"),
+        F.count_if(label_in("status", failed)).cast("bigint").alias("fallidos"),
+    )
+    return grouped.withColumn(
+        "tasa_exito_pct", percent(F.col("exitosos").cast("double"), F.col("pagos").cast("double"), 1)
+    )
+
+
 AGING_BUCKETS = ((30, "0-30"), (60, "31-60"), (90, "61-90"))
 OLDEST_BUCKET = ">90"
 
@@ -373,3 +398,14 @@ SELECT period,
   COUNT(*) AS facturas, CAST(SUM(CAST(total AS DECIMAL(28,6))) AS DOUBLE) AS monto
 FROM o GROUP BY 1, 2
 """
+
+PAYMENT_METHODS_BY_MONTH_SQL = """
+SELECT strftime(paid_at, '%Y-%m') AS month, lower(trim(method)) AS method,
+       COUNT(*) AS pagos,
+       CAST(COUNT(*) FILTER (WHERE lower(strip_accents(status)) IN ('paid', 'completed')) AS BIGINT) AS exitosos,
+       CAST(COUNT(*) FILTER (WHERE lower(strip_accents(status)) = 'failed') AS BIGINT) AS fallidos,
+       round_even(
+         COUNT(*) FILTER (WHERE lower(strip_accents(status)) IN ('paid', 'completed')) / COUNT(*) * 100.0 * 10, 0
+       ) / 10 + 0.0 AS tasa_exito_pct
+FROM payments GROUP BY 1, 2
+"""

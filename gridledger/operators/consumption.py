@@ -217,6 +217,45 @@ def readings_outside_contract(
     )
 
 
+def market_label(column: str = "market_type") -> F.Column:
+    """A contract's market type in lower case without surrounding spaces.
+
+    Deliveries spell the same market several ways (``Regulado``, ``regulado``,
+    ``' regulado'``); this is the one spelling reports group by. NULL stays NULL.
+    """
+    return F.lower(F.trim(F.col(column)))
+
+
+def consumption_by_market_month(
+    consumptions: DataFrame, contracts: DataFrame, live: str = "empty"
+) -> DataFrame:
+    """Per market type and month: contracts with live readings, kWh and reading count.
+
+    Readings are first summed per (contract, month) with a map-side partial
+    aggregate, so the join with contracts moves one row per contract-month
+    however many hourly readings a contract has. Each contract counts under
+    every distinct market label it is listed with; readings of unknown
+    contracts are left out (the orphan checks report them).
+    """
+    per_contract = (
+        consumptions.where(live_filter(live) & F.col("contract_id").isNotNull() & F.col("date").isNotNull())
+        .groupBy("contract_id", month_text("date").alias("month"))
+        .agg(F.count(F.lit(1)).alias("_n"), F.sum(exact("kwh")).alias("_kwh"))
+    )
+    markets = contracts.where(F.col("contract_id").isNotNull()).select(
+        F.col("contract_id").alias("_contract"), market_label().alias("market_type")
+    ).distinct()
+    return (
+        per_contract.join(markets, F.col("contract_id") == F.col("_contract"), "inner")
+        .groupBy("market_type", "month")
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("contratos"),
+            F.sum("_kwh").cast("double").alias("kwh_total"),
+            F.sum("_n").cast("bigint").alias("total_registros"),
+        )
+    )
+
+
 # Reference SQL (DuckDB) for the jobs above, over tables registered as views.
 
 _EXACT_KWH = "CAST(SUM(CAST(kwh AS DECIMAL(28,6))) AS DOUBLE)"
@@ -311,3 +350,17 @@ WHERE m.deleted_at = '' AND m.date IS NOT NULL
        OR (c.end_date IS NOT NULL AND CAST(m.date AS DATE) > CAST(c.end_date AS DATE)))
 GROUP BY m.contract_id, strftime(CAST(m.date AS DATE), '%Y-%m')
 """
+
+CONSUMPTION_BY_MARKET_MONTH_SQL = f"""
+WITH m AS (
+  SELECT DISTINCT contract_id, lower(trim(market_type)) AS market_type
+  FROM contracts WHERE contract_id IS NOT NULL
+)
+SELECT m.market_type, strftime(c.date, '%Y-%m') AS month,
+       COUNT(DISTINCT c.contract_id) AS contratos,
+       {_EXACT_KWH} AS kwh_total,
+       COUNT(*) AS total_registros
+FROM consumptions c JOIN m ON c.contract_id = m.contract_id
+WHERE c.deleted_at = '' AND c.date IS NOT NULL
+GROUP BY 1, 2
+"""

@@ -144,3 +144,47 @@ def test_reissues_and_aging(spark, t):
     aging = {(r.period, r.antiguedad): (r.facturas, r.monto) for r in
              collections.unpaid_bills_aging(bills, t.payments, as_of="2024-08-15").collect()}
     assert aging == {("2024-07", "0-30"): (1, 300.0)}
+
+
+def test_consumption_by_market_month(spark, t):
+    from edge_tables import N
+    from gridledger.sources.schema import CONTRACTS as SCHEMA
+
+    # Made-up contracts: market labels spelled three ways, one contract listed
+    # twice with one label, and one contract without a market.
+    contracts = spark.createDataFrame(
+        [
+            ("CT1", "CO1", N, N, " Regulado"),
+            ("CT1", "CO1", N, N, "regulado"),
+            ("CT2", "CO2", N, N, "NO REGULADO "),
+            ("CT3", "CO1", N, N, N),
+        ],
+        SCHEMA,
+    )
+    got = rows(consumption.consumption_by_market_month(t.consumptions, contracts), "market_type", "month")
+    # CT1 has nine live July readings (80 kWh); CT2's only live reading is in August.
+    assert got == [("no regulado", "2024-08", 1, 20.0, 1), ("regulado", "2024-07", 1, 80.0, 9)]
+
+
+def test_payment_methods_by_month(spark):
+    from datetime import datetime as dt
+    from edge_tables import N
+    from gridledger.sources.schema import PAYMENTS as SCHEMA
+
+    # Made-up payments over two channels, one without a time and one without a status.
+    payments = spark.createDataFrame(
+        [
+            ("P1", "B1", dt(2024, 7, 1, 9), "Card", N, "paid"),
+            ("P2", "B2", dt(2024, 7, 3, 9), "card ", N, "FAILED"),
+            ("P3", "B3", dt(2024, 7, 4, 9), "card", N, "Completed"),
+            ("P4", "B4", dt(2024, 7, 9, 9), "cash", N, N),
+            ("P5", "B5", N, "cash", N, "paid"),
+        ],
+        SCHEMA,
+    )
+    got = rows(collections.payment_methods_by_month(payments), "month", "method")
+    assert got == [
+        (N, "cash", 1, 1, 0, 100.0),
+        ("2024-07", "card", 3, 2, 1, 66.7),
+        ("2024-07", "cash", 1, 0, 0, 0.0),
+    ]
