@@ -256,6 +256,76 @@ def consumption_by_market_month(
     )
 
 
+def solar_consumption_change(
+    consumptions: DataFrame,
+    contracts: DataFrame,
+    companies: DataFrame,
+    window_days: int = 90,
+    live: str = "empty",
+) -> DataFrame:
+    """Grid consumption of self-generating companies before and after solar starts.
+
+    For each company with a solar start date: live kWh over its contracts in
+    the ``window_days`` days before the start day and in the ``window_days``
+    days from it, the number of days with readings on each side, the daily
+    average on each side (2 dp) and the percent change of that average (1 dp;
+    NULL without readings before). Companies without readings in either window
+    are listed with zeros.
+
+    Readings are reduced to one row per (contract, day) before any join, and
+    then per (company, day), so a company holding a large share of the readings
+    is combined on every mapper before it reaches one task.
+    """
+    daily = (
+        consumptions.where(live_filter(live) & F.col("contract_id").isNotNull() & F.col("date").isNotNull())
+        .groupBy("contract_id", calendar_day("date").alias("_day"))
+        .agg(F.sum(exact("kwh")).alias("_kwh"))
+    )
+    owners = contracts.where(F.col("contract_id").isNotNull() & F.col("company_id").isNotNull()).select(
+        F.col("contract_id").alias("_contract"), F.col("company_id").alias("_company")
+    ).distinct()
+    starts = companies.where(F.col("company_id").isNotNull() & F.col("solar_starts_at").isNotNull()).select(
+        "company_id", calendar_day("solar_starts_at").alias("inicio_solar")
+    ).distinct()
+    in_window = (F.col("_day") >= F.date_sub("inicio_solar", window_days)) & (
+        F.col("_day") < F.date_add("inicio_solar", window_days)
+    )
+    by_day = (
+        daily.join(owners, F.col("contract_id") == F.col("_contract"), "inner")
+        .join(starts, F.col("_company") == F.col("company_id"), "inner")
+        .where(in_window)
+        .groupBy("company_id", "inicio_solar", "_day")
+        .agg(F.sum("_kwh").alias("_kwh"))
+    )
+    before = F.col("_day") < F.col("inicio_solar")
+    sides = by_day.groupBy(F.col("company_id").alias("_c"), F.col("inicio_solar").alias("_s")).agg(
+        F.sum(F.when(before, F.col("_kwh"))).alias("_kb"),
+        F.sum(F.when(~before, F.col("_kwh"))).alias("_ka"),
+        F.count_if(before).alias("_db"),
+        F.count_if(~before).alias("_da"),
+    )
+    joined = starts.join(
+        sides, (F.col("company_id") == F.col("_c")) & (F.col("inicio_solar") == F.col("_s")), "left"
+    )
+    kwh_before = F.coalesce(F.col("_kb").cast("double"), F.lit(0.0))
+    kwh_after = F.coalesce(F.col("_ka").cast("double"), F.lit(0.0))
+    days_before = F.coalesce(F.col("_db"), F.lit(0)).cast("bigint")
+    days_after = F.coalesce(F.col("_da"), F.lit(0)).cast("bigint")
+    avg_before = F.try_divide(kwh_before, days_before.cast("double"))
+    avg_after = F.try_divide(kwh_after, days_after.cast("double"))
+    return joined.select(
+        "company_id",
+        "inicio_solar",
+        kwh_before.alias("kwh_antes"),
+        kwh_after.alias("kwh_despues"),
+        days_before.alias("dias_antes"),
+        days_after.alias("dias_despues"),
+        round_half_even(avg_before, 2).alias("kwh_dia_antes"),
+        round_half_even(avg_after, 2).alias("kwh_dia_despues"),
+        round_half_even(F.try_divide(avg_after - avg_before, avg_before) * F.lit(100.0), 1).alias("cambio_pct"),
+    )
+
+
 # Reference SQL (DuckDB) for the jobs above, over tables registered as views.
 
 _EXACT_KWH = "CAST(SUM(CAST(kwh AS DECIMAL(28,6))) AS DOUBLE)"
@@ -364,3 +434,42 @@ FROM consumptions c JOIN m ON c.contract_id = m.contract_id
 WHERE c.deleted_at = '' AND c.date IS NOT NULL
 GROUP BY 1, 2
 """
+
+SOLAR_CONSUMPTION_CHANGE_SQL = """
+WITH s AS (
+  SELECT DISTINCT company_id, CAST(solar_starts_at AS DATE) AS inicio_solar
+  FROM companies WHERE company_id IS NOT NULL AND solar_starts_at IS NOT NULL
+),
+k AS (
+  SELECT DISTINCT contract_id, company_id FROM contracts
+  WHERE contract_id IS NOT NULL AND company_id IS NOT NULL
+),
+r AS (
+  SELECT s.company_id, s.inicio_solar, CAST(c.date AS DATE) AS d, c.kwh
+  FROM consumptions c JOIN k ON c.contract_id = k.contract_id JOIN s ON k.company_id = s.company_id
+  WHERE c.deleted_at = '' AND c.date IS NOT NULL
+    AND CAST(c.date AS DATE) >= s.inicio_solar - INTERVAL 90 DAY
+    AND CAST(c.date AS DATE) < s.inicio_solar + INTERVAL 90 DAY
+),
+a AS (
+  SELECT company_id, inicio_solar,
+         CAST(SUM(CAST(kwh AS DECIMAL(28,6))) FILTER (WHERE d < inicio_solar) AS DOUBLE) AS kb,
+         CAST(SUM(CAST(kwh AS DECIMAL(28,6))) FILTER (WHERE d >= inicio_solar) AS DOUBLE) AS ka,
+         COUNT(DISTINCT d) FILTER (WHERE d < inicio_solar) AS db,
+         COUNT(DISTINCT d) FILTER (WHERE d >= inicio_solar) AS da
+  FROM r GROUP BY 1, 2
+),
+j AS (
+  SELECT s.company_id, s.inicio_solar, COALESCE(a.kb, 0.0) AS kwh_antes, COALESCE(a.ka, 0.0) AS kwh_despues,
+         CAST(COALESCE(a.db, 0) AS BIGINT) AS dias_antes, CAST(COALESCE(a.da, 0) AS BIGINT) AS dias_despues
+  FROM s LEFT JOIN a ON s.company_id = a.company_id AND s.inicio_solar = a.inicio_solar
+),
+v AS (
+  SELECT *, kwh_antes / NULLIF(dias_antes, 0) AS pb, kwh_despues / NULLIF(dias_despues, 0) AS pa FROM j
+)
+SELECT company_id, inicio_solar, kwh_antes, kwh_despues, dias_antes, dias_despues,
+       round_even(pb * 100, 0) / 100 + 0.0 AS kwh_dia_antes,
+       round_even(pa * 100, 0) / 100 + 0.0 AS kwh_dia_despues,
+       round_even((pa - pb) / NULLIF(pb, 0) * 100.0 * 10, 0) / 10 + 0.0 AS cambio_pct
+FROM v
+"""

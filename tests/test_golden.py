@@ -188,3 +188,28 @@ def test_payment_methods_by_month(spark):
         ("2024-07", "card", 3, 2, 1, 66.7),
         ("2024-07", "cash", 1, 0, 0, 0.0),
     ]
+
+
+def test_solar_consumption_change(spark, t):
+    from datetime import date
+    from datetime import datetime as dt
+    from edge_tables import N
+    from gridledger.sources.schema import COMPANIES as SCHEMA
+
+    # Made-up solar start dates: CO1 in the middle of CT1's July readings,
+    # CO2 far from any reading of CT2.
+    companies = spark.createDataFrame(
+        [("CO1", "Acme", N, "AGPE-1", dt(2024, 7, 5, 18)), ("CO2", "", N, "AGPE-2", dt(2024, 1, 1)),
+         ("CO3", N, N, N, N)],
+        SCHEMA,
+    )
+    got = rows(
+        consumption.solar_consumption_change(t.consumptions, t.contracts, companies, window_days=3),
+        "company_id",
+    )
+    # Before: July 2, 3 and 4 (22.5 kWh over 3 days); from the start: July 5 and 6
+    # (10 kWh over 2 days; July 7 has no reading).
+    assert got == [
+        ("CO1", date(2024, 7, 5), 22.5, 10.0, 3, 2, 7.5, 5.0, -33.3),
+        ("CO2", date(2024, 1, 1), 0.0, 0.0, 0, 0, N, N, N),
+    ]
