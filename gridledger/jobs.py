@@ -254,6 +254,11 @@ def payment_methods_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return collections.payment_methods_by_month(read_table(spark, folder, "payments"))
 
 
+def bills_without_readings(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return collections.bills_without_readings(t.bills, t.consumptions)
+
+
 def billing_by_period(spark: SparkSession, folder: str) -> DataFrame:
     return collections.billing_by_period(read_table(spark, folder, "bills"))
 

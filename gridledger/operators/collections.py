@@ -23,7 +23,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridledger.functions.expressions import EXACT_TYPE, exact, exact_sum, label_in, percent
+from gridledger.functions.expressions import (
+    EXACT_TYPE,
+    calendar_day,
+    exact,
+    exact_sum,
+    label_in,
+    live_filter,
+    percent,
+)
 
 GRADES = (
     (90.0, "Perfecto"),
@@ -224,6 +232,67 @@ def payment_methods_by_month(
     )
 
 
+def bills_without_readings(
+    bills: DataFrame, consumptions: DataFrame, lookback_days: int = 30, live: str = "empty"
+) -> DataFrame:
+    """Per period: bills whose contract has no live reading in the days up to the cutoff.
+
+    A bill is checked when it has a contract and a cutoff; it is unmetered when
+    no live reading of its contract falls on a day from the cutoff day minus
+    ``lookback_days`` to the cutoff day, inclusive. Per period: bills checked,
+    unmetered bills, their exact total (0 when there are none) and their share
+    in percent (1 dp).
+
+    Readings are reduced to distinct (contract, day) first. Bills and reading
+    days are then joined on contract and a bucket as wide as the window: a
+    bill's window touches at most two buckets and a day lies in exactly one,
+    so a contract's candidate pairs grow with its number of bills, not with the
+    square of its history.
+    """
+    width = lookback_days + 1
+    days = (
+        consumptions.where(live_filter(live) & F.col("contract_id").isNotNull() & F.col("date").isNotNull())
+        .select(F.col("contract_id").alias("_rc"), calendar_day("date").alias("_day"))
+        .distinct()
+        .withColumn("_bucket", F.floor(F.unix_date(F.col("_day")) / F.lit(width)))
+    )
+    checked = bills.where(F.col("contract_id").isNotNull() & F.col("cuttoff_date").isNotNull()).select(
+        "id", "contract_id", "period", "total", calendar_day("cuttoff_date").alias("_cut")
+    )
+    cut = F.col("_cut")
+    windows = checked.select("id", "contract_id", "_cut").distinct().withColumn(
+        "_bill_bucket",
+        F.explode(
+            F.sequence(
+                F.floor((F.unix_date(cut) - F.lit(lookback_days)) / F.lit(width)),
+                F.floor(F.unix_date(cut) / F.lit(width)),
+            )
+        ),
+    )
+    metered = (
+        windows.join(
+            days,
+            (F.col("contract_id") == F.col("_rc"))
+            & (F.col("_bill_bucket") == F.col("_bucket"))
+            & F.col("_day").between(F.date_sub(cut, lookback_days), cut),
+            "left_semi",
+        )
+        .select("id", "contract_id", "_cut", F.lit(True).alias("_metered"))
+        .distinct()
+    )
+    flagged = checked.join(metered, ["id", "contract_id", "_cut"], "left")
+    sin = F.col("_metered").isNull()
+    grouped = flagged.groupBy("period").agg(
+        F.count(F.lit(1)).alias("facturas"),
+        F.count_if(sin).cast("bigint").alias("sin_lecturas"),
+        F.coalesce(F.sum(F.when(sin, exact("total"))).cast("double"), F.lit(0.0)).alias("monto_sin_lecturas"),
+    )
+    return grouped.withColumn(
+        "pct_sin_lecturas",
+        percent(F.col("sin_lecturas").cast("double"), F.col("facturas").cast("double"), 1),
+    )
+
+
 AGING_BUCKETS = ((30, "0-30"), (60, "31-60"), (90, "61-90"))
 OLDEST_BUCKET = ">90"
 
@@ -409,3 +478,25 @@ SELECT strftime(paid_at, '%Y-%m') AS month, lower(trim(method)) AS method,
        ) / 10 + 0.0 AS tasa_exito_pct
 FROM payments GROUP BY 1, 2
 """
+
+BILLS_WITHOUT_READINGS_SQL = """
+WITH b AS (
+  SELECT id, contract_id, period, total, CAST(cuttoff_date AS DATE) AS cut FROM bills
+  WHERE contract_id IS NOT NULL AND cuttoff_date IS NOT NULL
+),
+d AS (
+  SELECT DISTINCT contract_id, CAST(date AS DATE) AS day FROM consumptions
+  WHERE deleted_at = '' AND contract_id IS NOT NULL AND date IS NOT NULL
+),
+f AS (
+  SELECT b.*, NOT EXISTS (
+    SELECT 1 FROM d WHERE d.contract_id = b.contract_id
+      AND d.day >= CAST(b.cut - INTERVAL 30 DAY AS DATE) AND d.day <= b.cut
+  ) AS sin FROM b
+)
+SELECT period, COUNT(*) AS facturas,
+       CAST(COUNT(*) FILTER (WHERE sin) AS BIGINT) AS sin_lecturas,
+       COALESCE(CAST(SUM(CAST(total AS DECIMAL(28,6))) FILTER (WHERE sin) AS DOUBLE), 0.0) AS monto_sin_lecturas,
+       round_even(COUNT(*) FILTER (WHERE sin) / COUNT(*) * 100.0 * 10, 0) / 10 + 0.0 AS pct_sin_lecturas
+FROM f GROUP BY period
+"""

@@ -213,3 +213,18 @@ def test_solar_consumption_change(spark, t):
         ("CO1", date(2024, 7, 5), 22.5, 10.0, 3, 2, 7.5, 5.0, -33.3),
         ("CO2", date(2024, 1, 1), 0.0, 0.0, 0, 0, N, N, N),
     ]
+
+
+def test_bills_without_readings(t):
+    got = rows(collections.bills_without_readings(t.bills, t.consumptions), "period")
+    # Checked bills have a contract and a cutoff, so B7 is left out. Only CT1's
+    # July readings and CT2's live August 1 reading can meter a bill: they meter
+    # B2 (CT1, July 31) and B8 (CT2, August 31); B3 (CT2, July 31) is unmetered
+    # because CT2's only live reading comes after its cutoff.
+    assert got == [
+        ("2024-06", 1, 1, 100.0, 100.0),
+        ("2024-07", 2, 1, 300.0, 50.0),
+        ("2024-08", 2, 1, 400.0, 50.0),
+        ("2024-09", 1, 1, 0.0, 100.0),
+        ("2024-10", 1, 1, 50.0, 100.0),
+    ]
