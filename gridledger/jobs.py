@@ -259,6 +259,16 @@ def bills_without_readings(spark: SparkSession, folder: str) -> DataFrame:
     return collections.bills_without_readings(t.bills, t.consumptions)
 
 
+def payment_delay_by_period(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return collections.payment_delay_by_period(t.bills, t.payments)
+
+
+def bill_lines_by_period(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return collections.bill_lines_by_period(t.bills, t.bill_details)
+
+
 def billing_by_period(spark: SparkSession, folder: str) -> DataFrame:
     return collections.billing_by_period(read_table(spark, folder, "bills"))
 

@@ -31,6 +31,7 @@ from gridledger.functions.expressions import (
     label_in,
     live_filter,
     percent,
+    round_half_even,
 )
 
 GRADES = (
@@ -293,6 +294,65 @@ def bills_without_readings(
     )
 
 
+def payment_delay_by_period(
+    bills: DataFrame,
+    payments: DataFrame,
+    statuses: Sequence[str] = ("paid", "completed"),
+    late_days: int = 30,
+) -> DataFrame:
+    """How long bills take to be paid: days from cutoff to the first successful payment.
+
+    Per period, over bills with a cutoff and at least one successful payment
+    with a time: how many, the average delay in calendar days (2 dp), the
+    shortest and longest (negative when paid before the cutoff), and how many
+    were paid more than ``late_days`` days after it. Payments are reduced to
+    one row per bill before the join, so a bill paid many times is combined on
+    every mapper.
+    """
+    first_paid = (
+        payments.where(label_in("status", statuses) & F.col("bill_id").isNotNull() & F.col("paid_at").isNotNull())
+        .groupBy("bill_id")
+        .agg(F.min("paid_at").alias("_first"))
+    )
+    delay = F.datediff(F.col("_first"), F.col("cuttoff_date"))
+    paid = (
+        bills.where(F.col("cuttoff_date").isNotNull())
+        .join(first_paid, F.col("id") == F.col("bill_id"), "inner")
+        .select("period", delay.alias("_delay"))
+    )
+    return paid.groupBy("period").agg(
+        F.count(F.lit(1)).alias("facturas_pagadas"),
+        round_half_even(F.avg("_delay"), 2).alias("dias_promedio"),
+        F.min("_delay").alias("dias_minimo"),
+        F.max("_delay").alias("dias_maximo"),
+        F.count_if(F.col("_delay") > F.lit(late_days)).cast("bigint").alias("pagadas_tarde"),
+    )
+
+
+def bill_lines_by_period(bills: DataFrame, bill_details: DataFrame) -> DataFrame:
+    """What bills are made of: per period and line type, lines, bills and amount.
+
+    The line type is compared in lower case without surrounding spaces; lines
+    of unknown bills are left out. The amount is an exact sum (NULL when every
+    amount is NULL). Lines are first combined per (bill, type), so the join with
+    bills moves one row per bill and type.
+    """
+    per_bill = (
+        bill_details.where(F.col("bill_id").isNotNull())
+        .groupBy("bill_id", F.lower(F.trim(F.col("line_type"))).alias("line_type"))
+        .agg(F.count(F.lit(1)).alias("_n"), F.sum(exact("amount")).alias("_amount"))
+    )
+    return (
+        per_bill.join(bills.select("id", "period"), F.col("bill_id") == F.col("id"), "inner")
+        .groupBy("period", "line_type")
+        .agg(
+            F.sum("_n").cast("bigint").alias("lineas"),
+            F.count_distinct("bill_id").alias("facturas"),
+            F.sum("_amount").cast("double").alias("monto"),
+        )
+    )
+
+
 AGING_BUCKETS = ((30, "0-30"), (60, "31-60"), (90, "61-90"))
 OLDEST_BUCKET = ">90"
 
@@ -500,3 +560,28 @@ SELECT period, COUNT(*) AS facturas,
        round_even(COUNT(*) FILTER (WHERE sin) / COUNT(*) * 100.0 * 10, 0) / 10 + 0.0 AS pct_sin_lecturas
 FROM f GROUP BY period
 """
+
+PAYMENT_DELAY_BY_PERIOD_SQL = """
+WITH f AS (
+  SELECT bill_id, MIN(paid_at) AS first_paid FROM payments
+  WHERE lower(strip_accents(status)) IN ('paid', 'completed') AND bill_id IS NOT NULL AND paid_at IS NOT NULL
+  GROUP BY bill_id
+),
+d AS (
+  SELECT b.period, CAST(f.first_paid AS DATE) - CAST(b.cuttoff_date AS DATE) AS delay
+  FROM bills b JOIN f ON b.id = f.bill_id WHERE b.cuttoff_date IS NOT NULL
+)
+SELECT period, COUNT(*) AS facturas_pagadas,
+       round_even(AVG(delay) * 100, 0) / 100 + 0.0 AS dias_promedio,
+       CAST(MIN(delay) AS INTEGER) AS dias_minimo, CAST(MAX(delay) AS INTEGER) AS dias_maximo,
+       CAST(COUNT(*) FILTER (WHERE delay > 30) AS BIGINT) AS pagadas_tarde
+FROM d GROUP BY period
+"""
+
+BILL_LINES_BY_PERIOD_SQL = """
+SELECT b.period, lower(trim(d.line_type)) AS line_type, COUNT(*) AS lineas,
+       COUNT(DISTINCT d.bill_id) AS facturas,
+       CAST(SUM(CAST(d.amount AS DECIMAL(28,6))) AS DOUBLE) AS monto
+FROM bill_details d JOIN bills b ON d.bill_id = b.id
+GROUP BY 1, 2
+"""

@@ -228,3 +228,46 @@ def test_bills_without_readings(t):
         ("2024-09", 1, 1, 0.0, 100.0),
         ("2024-10", 1, 1, 50.0, 100.0),
     ]
+
+
+def test_payment_delay_by_period(t):
+    from edge_tables import N
+
+    # First successful payments with a time: B1 on June 29 (cutoff June 30),
+    # B2 on August 7 and B3 on August 30 (cutoffs July 31), B4 on September 1
+    # (cutoff August 31), B7 (no period) on August 1. B6's payment has no time.
+    got = rows(collections.payment_delay_by_period(t.bills, t.payments), "period")
+    assert got == [
+        (N, 1, 1.0, 1, 1, 0),
+        ("2024-06", 1, -1.0, -1, -1, 0),
+        ("2024-07", 2, 18.5, 7, 30, 0),
+        ("2024-08", 1, 1.0, 1, 1, 0),
+    ]
+    late = {r.period: r.pagadas_tarde for r in
+            collections.payment_delay_by_period(t.bills, t.payments, late_days=7).collect()}
+    assert late == {N: 0, "2024-06": 0, "2024-07": 1, "2024-08": 0}
+
+
+def test_bill_lines_by_period(spark, t):
+    from edge_tables import N
+    from gridledger.sources.schema import BILL_DETAILS as SCHEMA
+
+    # Made-up bill lines: one type spelled two ways, a line without an amount,
+    # a line of an unknown bill and a line without a bill.
+    details = spark.createDataFrame(
+        [
+            ("D1", "B1", " Energy ", 10.5),
+            ("D2", "B1", "energy", 4.5),
+            ("D3", "B1", "tax", N),
+            ("D4", "B2", "energy", 1.0),
+            ("D5", "B99", "energy", 99.0),
+            ("D6", N, "energy", 5.0),
+        ],
+        SCHEMA,
+    )
+    got = rows(collections.bill_lines_by_period(t.bills, details), "period", "line_type")
+    assert got == [
+        ("2024-06", "energy", 2, 1, 15.0),
+        ("2024-06", "tax", 1, 1, N),
+        ("2024-07", "energy", 1, 1, 1.0),
+    ]
