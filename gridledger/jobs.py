@@ -233,6 +233,10 @@ def consumption_by_market_month(spark: SparkSession, folder: str) -> DataFrame:
     return consumption.consumption_by_market_month(t.consumptions, t.contracts)
 
 
+def hourly_load_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return consumption.hourly_load_profile(read_table(spark, folder, "consumptions"))
+
+
 def solar_consumption_change(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return consumption.solar_consumption_change(t.consumptions, t.contracts, t.companies)

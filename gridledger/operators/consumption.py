@@ -326,6 +326,27 @@ def solar_consumption_change(
     )
 
 
+def hourly_load_profile(consumptions: DataFrame, live: str = "empty") -> DataFrame:
+    """The load curve: per month and hour of day, live readings, kWh and contracts.
+
+    Per (month, hour): the number of live readings, their exact kWh total, the
+    average kWh per reading (2 dp; NULL kWh readings count as readings but add
+    nothing) and the number of distinct contracts. Readings without a date or
+    an hour are left out. The distinct count is planned as a two-level
+    aggregate keyed by (month, hour, contract), so no group gathers in one task.
+    """
+    readings = consumptions.where(live_filter(live) & F.col("date").isNotNull() & F.col("hour").isNotNull())
+    total = F.sum(exact("kwh"))
+    return readings.groupBy(month_text("date").alias("month"), "hour").agg(
+        F.count(F.lit(1)).alias("lecturas"),
+        total.cast("double").alias("kwh_total"),
+        round_half_even(F.try_divide(total.cast("double"), F.count(F.lit(1)).cast("double")), 2).alias(
+            "kwh_promedio"
+        ),
+        F.count_distinct("contract_id").alias("contratos"),
+    )
+
+
 # Reference SQL (DuckDB) for the jobs above, over tables registered as views.
 
 _EXACT_KWH = "CAST(SUM(CAST(kwh AS DECIMAL(28,6))) AS DOUBLE)"
@@ -473,3 +494,13 @@ SELECT company_id, inicio_solar, kwh_antes, kwh_despues, dias_antes, dias_despue
        round_even((pa - pb) / NULLIF(pb, 0) * 100.0 * 10, 0) / 10 + 0.0 AS cambio_pct
 FROM v
 """
+
+HOURLY_LOAD_PROFILE_SQL = f"""
+SELECT strftime(date, '%Y-%m') AS month, hour, COUNT(*) AS lecturas,
+       {_EXACT_KWH} AS kwh_total,
+       round_even({_EXACT_KWH} / COUNT(*) * 100, 0) / 100 + 0.0 AS kwh_promedio,
+       COUNT(DISTINCT contract_id) AS contratos
+FROM consumptions
+WHERE deleted_at = '' AND date IS NOT NULL AND hour IS NOT NULL
+GROUP BY 1, 2
+"""

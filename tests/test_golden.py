@@ -271,3 +271,14 @@ def test_bill_lines_by_period(spark, t):
         ("2024-06", "tax", 1, 1, N),
         ("2024-07", "energy", 1, 1, 1.0),
     ]
+
+
+def test_hourly_load_profile(t):
+    got = rows(consumption.hourly_load_profile(t.consumptions), "month", "hour")
+    # Live readings only: CT1's eight July readings at hour 0 (54.5 kWh) and one
+    # at hour 1, and CT2's August reading; the NULL-marker and deleted rows are out.
+    assert got == [
+        ("2024-07", 0, 8, 54.5, 6.81, 1),
+        ("2024-07", 1, 1, 25.5, 25.5, 1),
+        ("2024-08", 0, 1, 20.0, 20.0, 1),
+    ]
