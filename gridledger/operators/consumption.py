@@ -25,6 +25,7 @@ from gridledger.functions.expressions import (
     live_filter,
     month_bounds,
     month_text,
+    percent,
     round_half_even,
 )
 
@@ -347,6 +348,36 @@ def hourly_load_profile(consumptions: DataFrame, live: str = "empty") -> DataFra
     )
 
 
+def reading_coverage(consumptions: DataFrame, live: str = "empty") -> DataFrame:
+    """Completeness of hourly metering: per contract and month, hours with a live reading.
+
+    An hour slot is a calendar day and an hour from 0 to 23; a slot counts once
+    however many readings or meters it has. Per (contract, month): slots with
+    at least one live reading, the month's slots (days in the month times 24)
+    and the coverage in percent (1 dp). Readings without a contract, a date or
+    a valid hour are left out. Slots are made distinct first, keyed by
+    (contract, day, hour), so a large contract is spread over many tasks.
+    """
+    slots = (
+        consumptions.where(
+            live_filter(live)
+            & F.col("contract_id").isNotNull()
+            & F.col("date").isNotNull()
+            & F.col("hour").between(0, 23)
+        )
+        .select("contract_id", calendar_day("date").alias("_day"), "hour")
+        .distinct()
+    )
+    per_month = slots.groupBy("contract_id", F.date_format("_day", "yyyy-MM").alias("month")).agg(
+        F.count(F.lit(1)).alias("horas_con_lectura"),
+        (F.dayofmonth(F.last_day(F.min("_day"))) * F.lit(24)).cast("bigint").alias("horas_del_mes"),
+    )
+    return per_month.withColumn(
+        "cobertura_pct",
+        percent(F.col("horas_con_lectura").cast("double"), F.col("horas_del_mes").cast("double"), 1),
+    )
+
+
 # Reference SQL (DuckDB) for the jobs above, over tables registered as views.
 
 _EXACT_KWH = "CAST(SUM(CAST(kwh AS DECIMAL(28,6))) AS DOUBLE)"
@@ -504,3 +535,16 @@ FROM consumptions
 WHERE deleted_at = '' AND date IS NOT NULL AND hour IS NOT NULL
 GROUP BY 1, 2
 """
+
+READING_COVERAGE_SQL = """
+WITH s AS (
+  SELECT DISTINCT contract_id, CAST(date AS DATE) AS d, hour FROM consumptions
+  WHERE deleted_at = '' AND contract_id IS NOT NULL AND date IS NOT NULL AND hour BETWEEN 0 AND 23
+),
+m AS (
+  SELECT contract_id, strftime(d, '%Y-%m') AS month, COUNT(*) AS horas_con_lectura,
+         CAST(day(last_day(MIN(d))) * 24 AS BIGINT) AS horas_del_mes
+  FROM s GROUP BY 1, 2
+)
+SELECT *, round_even(horas_con_lectura / horas_del_mes * 100.0 * 10, 0) / 10 + 0.0 AS cobertura_pct FROM m
+"""

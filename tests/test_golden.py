@@ -282,3 +282,25 @@ def test_hourly_load_profile(t):
         ("2024-07", 1, 1, 25.5, 25.5, 1),
         ("2024-08", 0, 1, 20.0, 20.0, 1),
     ]
+
+
+def test_reading_coverage(spark):
+    from datetime import datetime as dt
+    from edge_tables import CONSUMPTIONS
+    from gridledger.sources.schema import CONSUMPTIONS as SCHEMA
+
+    # Made-up extra readings: a second meter in an hour that already has one,
+    # an hour outside 0-23, and one reading in February of a leap year.
+    extra = [
+        ("M15", "CT1", "MT2", dt(2024, 7, 1), 0, 3.0, ""),
+        ("M16", "CT1", "MT1", dt(2024, 7, 2), 24, 1.0, ""),
+        ("M17", "CT1", "MT1", dt(2024, 2, 10), 5, 1.0, ""),
+    ]
+    readings = spark.createDataFrame(CONSUMPTIONS + extra, SCHEMA)
+    got = rows(consumption.reading_coverage(readings), "contract_id", "month")
+    # CT1 has July readings at hour 0 on eight days and at hour 1 on July 9.
+    assert got == [
+        ("CT1", "2024-02", 1, 696, 0.1),
+        ("CT1", "2024-07", 9, 744, 1.2),
+        ("CT2", "2024-08", 1, 744, 0.1),
+    ]
