@@ -267,6 +267,11 @@ def bills_without_readings(spark: SparkSession, folder: str) -> DataFrame:
     return collections.bills_without_readings(t.bills, t.consumptions)
 
 
+def unbilled_consumption(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return collections.unbilled_consumption(t.consumptions, t.bills)
+
+
 def payment_delay_by_period(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return collections.payment_delay_by_period(t.bills, t.payments)

@@ -353,6 +353,42 @@ def bill_lines_by_period(bills: DataFrame, bill_details: DataFrame) -> DataFrame
     )
 
 
+def billing_month(column: str = "period") -> F.Column:
+    """A bill's period as ``YYYY-MM`` text: surrounding spaces dropped, ``/`` read as ``-``."""
+    return F.regexp_replace(F.trim(F.col(column)), "/", "-")
+
+
+def unbilled_consumption(
+    consumptions: DataFrame, bills: DataFrame, live: str = "empty", cancelled: str = "cancelled"
+) -> DataFrame:
+    """Consumption nobody was billed for: contract-months with live readings and no bill.
+
+    A contract's month is billed when the contract has a bill that is not
+    cancelled (a NULL status counts as not cancelled) whose period, read by
+    ``billing_month``, is that month. Per unbilled (contract, month): the live
+    readings and their exact kWh. Both sides are reduced to distinct
+    (contract, month) keys and joined on the pair, so one contract's history
+    spreads over as many tasks as it has months.
+    """
+    per_month = (
+        consumptions.where(live_filter(live) & F.col("contract_id").isNotNull() & F.col("date").isNotNull())
+        .groupBy("contract_id", F.date_format("date", "yyyy-MM").alias("month"))
+        .agg(F.count(F.lit(1)).alias("lecturas"), F.sum(exact("kwh")).cast("double").alias("kwh_total"))
+    )
+    billed = (
+        bills.where(
+            F.col("contract_id").isNotNull()
+            & F.col("period").isNotNull()
+            & ~F.coalesce(label_in("status", [cancelled]), F.lit(False))
+        )
+        .select(F.col("contract_id").alias("_bc"), billing_month().alias("_bm"))
+        .distinct()
+    )
+    return per_month.join(
+        billed, (F.col("contract_id") == F.col("_bc")) & (F.col("month") == F.col("_bm")), "left_anti"
+    )
+
+
 AGING_BUCKETS = ((30, "0-30"), (60, "31-60"), (90, "61-90"))
 OLDEST_BUCKET = ">90"
 
@@ -585,3 +621,18 @@ SELECT b.period, lower(trim(d.line_type)) AS line_type, COUNT(*) AS lineas,
 FROM bill_details d JOIN bills b ON d.bill_id = b.id
 GROUP BY 1, 2
 """
+
+UNBILLED_CONSUMPTION_SQL = """
+WITH r AS (
+  SELECT contract_id, strftime(date, '%Y-%m') AS month, COUNT(*) AS lecturas,
+         CAST(SUM(CAST(kwh AS DECIMAL(28,6))) AS DOUBLE) AS kwh_total
+  FROM consumptions WHERE deleted_at = '' AND contract_id IS NOT NULL AND date IS NOT NULL
+  GROUP BY 1, 2
+),
+b AS (
+  SELECT DISTINCT contract_id, replace(trim(period), '/', '-') AS m FROM bills
+  WHERE contract_id IS NOT NULL AND period IS NOT NULL
+    AND NOT COALESCE(lower(strip_accents(status)) = 'cancelled', FALSE)
+)
+SELECT r.* FROM r WHERE NOT EXISTS (SELECT 1 FROM b WHERE b.contract_id = r.contract_id AND b.m = r.month)
+"""

@@ -304,3 +304,22 @@ def test_reading_coverage(spark):
         ("CT1", "2024-07", 9, 744, 1.2),
         ("CT2", "2024-08", 1, 744, 0.1),
     ]
+
+
+def test_unbilled_consumption(spark, t):
+    from datetime import datetime as dt
+    from edge_tables import N
+    from gridledger.sources.schema import BILLS as SCHEMA
+
+    # Made-up bills: CT1's July bill is cancelled; CT2's August bill writes its
+    # period with a slash and spaces and has no status.
+    bills = spark.createDataFrame(
+        [
+            ("B1", "CT1", "2024-07", dt(2024, 7, 31), 10.0, "CANCELLED"),
+            ("B2", "CT2", " 2024/08 ", dt(2024, 8, 31), 10.0, N),
+        ],
+        SCHEMA,
+    )
+    got = rows(collections.unbilled_consumption(t.consumptions, bills), "contract_id", "month")
+    assert got == [("CT1", "2024-07", 9, 80.0)]
+    assert rows(collections.unbilled_consumption(t.consumptions, t.bills)) == []
