@@ -241,6 +241,10 @@ def reading_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return consumption.reading_coverage(read_table(spark, folder, "consumptions"))
 
 
+def meter_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return consumption.meter_changes(read_table(spark, folder, "consumptions"))
+
+
 def solar_consumption_change(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return consumption.solar_consumption_change(t.consumptions, t.contracts, t.companies)

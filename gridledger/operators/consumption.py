@@ -378,6 +378,27 @@ def reading_coverage(consumptions: DataFrame, live: str = "empty") -> DataFrame:
     )
 
 
+def meter_changes(consumptions: DataFrame, live: str = "empty") -> DataFrame:
+    """Contract-months metered by more than one meter, as after a meter swap.
+
+    Per (contract, month) with live readings from two or more distinct meters
+    (NULL meter IDs do not count as meters): the number of meters, the first
+    and last reading day and the readings. Spark plans the distinct count as a
+    two-level aggregate keyed by (contract, month, meter).
+    """
+    readings = consumptions.where(live_filter(live) & F.col("contract_id").isNotNull() & F.col("date").isNotNull())
+    return (
+        readings.groupBy("contract_id", month_text("date").alias("month"))
+        .agg(
+            F.count_distinct("meter_id").alias("medidores"),
+            F.min(calendar_day("date")).alias("primer_dia"),
+            F.max(calendar_day("date")).alias("ultimo_dia"),
+            F.count(F.lit(1)).alias("lecturas"),
+        )
+        .where(F.col("medidores") > 1)
+    )
+
+
 # Reference SQL (DuckDB) for the jobs above, over tables registered as views.
 
 _EXACT_KWH = "CAST(SUM(CAST(kwh AS DECIMAL(28,6))) AS DOUBLE)"
@@ -548,3 +569,11 @@ m AS (
 )
 SELECT *, round_even(horas_con_lectura / horas_del_mes * 100.0 * 10, 0) / 10 + 0.0 AS cobertura_pct FROM m
 """
+
+METER_CHANGES_SQL = """
+SELECT contract_id, strftime(date, '%Y-%m') AS month, COUNT(DISTINCT meter_id) AS medidores,
+       MIN(CAST(date AS DATE)) AS primer_dia, MAX(CAST(date AS DATE)) AS ultimo_dia, COUNT(*) AS lecturas
+FROM consumptions
+WHERE deleted_at = '' AND contract_id IS NOT NULL AND date IS NOT NULL
+GROUP BY 1, 2 HAVING COUNT(DISTINCT meter_id) > 1
+"""

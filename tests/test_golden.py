@@ -323,3 +323,20 @@ def test_unbilled_consumption(spark, t):
     got = rows(collections.unbilled_consumption(t.consumptions, bills), "contract_id", "month")
     assert got == [("CT1", "2024-07", 9, 80.0)]
     assert rows(collections.unbilled_consumption(t.consumptions, t.bills)) == []
+
+
+def test_meter_changes(spark):
+    from datetime import date
+    from datetime import datetime as dt
+    from edge_tables import CONSUMPTIONS, N
+    from gridledger.sources.schema import CONSUMPTIONS as SCHEMA
+
+    # Made-up extra readings: a second meter on CT1 in July, and a reading
+    # without a meter on CT2 in August (not a second meter).
+    extra = [
+        ("M15", "CT1", "MT2", dt(2024, 7, 20), 3, 2.0, ""),
+        ("M16", "CT2", N, dt(2024, 8, 5), 0, 1.0, ""),
+    ]
+    readings = spark.createDataFrame(CONSUMPTIONS + extra, SCHEMA)
+    got = rows(consumption.meter_changes(readings))
+    assert got == [("CT1", "2024-07", 2, date(2024, 7, 1), date(2024, 7, 20), 10)]
