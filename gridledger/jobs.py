@@ -276,6 +276,11 @@ def unbilled_consumption(spark: SparkSession, folder: str) -> DataFrame:
     return collections.unbilled_consumption(t.consumptions, t.bills)
 
 
+def company_collections_by_period(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return collections.company_collections_by_period(t.bills, t.contracts, t.payments)
+
+
 def payment_delay_by_period(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return collections.payment_delay_by_period(t.bills, t.payments)

@@ -389,6 +389,50 @@ def unbilled_consumption(
     )
 
 
+def company_collections_by_period(
+    bills: DataFrame,
+    contracts: DataFrame,
+    payments: DataFrame,
+    statuses: Sequence[str] = ("paid", "completed"),
+) -> DataFrame:
+    """Receivables per customer: per company and period, billed, paid and outstanding.
+
+    A bill is paid when it has at least one successful payment (any time).
+    Bills reach their company through their contract; bills of unknown
+    contracts are left out, and contracts without a company form a NULL
+    company. Per (company, period): bills, exact billed amount, paid bills,
+    and the exact amounts of paid and unpaid bills (NULL totals add nothing).
+    Payments are reduced to distinct bill IDs before the join, so a bill paid
+    many times is one row.
+    """
+    paid = (
+        payments.where(label_in("status", statuses) & F.col("bill_id").isNotNull())
+        .select(F.col("bill_id").alias("_paid"), F.lit(True).alias("_is_paid"))
+        .distinct()
+    )
+    owners = contracts.where(F.col("contract_id").isNotNull()).select(
+        F.col("contract_id").alias("_contract"), "company_id"
+    ).distinct()
+    marked = (
+        bills.select("id", "contract_id", "period", "total")
+        .join(paid, F.col("id") == F.col("_paid"), "left")
+        .join(owners, F.col("contract_id") == F.col("_contract"), "inner")
+    )
+    is_paid = F.col("_is_paid").isNotNull()
+
+    def amount(cond=None) -> F.Column:
+        value = exact("total") if cond is None else F.when(cond, exact("total"))
+        return F.coalesce(F.sum(value).cast("double"), F.lit(0.0))
+
+    return marked.groupBy("company_id", "period").agg(
+        F.count(F.lit(1)).alias("facturas"),
+        amount().alias("facturado"),
+        F.count_if(is_paid).cast("bigint").alias("pagadas"),
+        amount(is_paid).alias("monto_pagado"),
+        amount(~is_paid).alias("monto_pendiente"),
+    )
+
+
 AGING_BUCKETS = ((30, "0-30"), (60, "31-60"), (90, "61-90"))
 OLDEST_BUCKET = ">90"
 
@@ -636,3 +680,22 @@ b AS (
 )
 SELECT r.* FROM r WHERE NOT EXISTS (SELECT 1 FROM b WHERE b.contract_id = r.contract_id AND b.m = r.month)
 """
+
+COMPANY_COLLECTIONS_BY_PERIOD_SQL = """
+WITH p AS (
+  SELECT DISTINCT bill_id FROM payments
+  WHERE lower(strip_accents(status)) IN ('paid', 'completed') AND bill_id IS NOT NULL
+),
+k AS (SELECT DISTINCT contract_id, company_id FROM contracts WHERE contract_id IS NOT NULL),
+b AS (
+  SELECT k.company_id, b.period, b.total, EXISTS (SELECT 1 FROM p WHERE p.bill_id = b.id) AS pagada
+  FROM bills b JOIN k ON b.contract_id = k.contract_id
+)
+SELECT company_id, period, COUNT(*) AS facturas,
+       COALESCE(CAST(SUM(CAST(total AS DECIMAL(28,6))) AS DOUBLE), 0.0) AS facturado,
+       CAST(COUNT(*) FILTER (WHERE pagada) AS BIGINT) AS pagadas,
+       COALESCE(CAST(SUM(CAST(total AS DECIMAL(28,6))) FILTER (WHERE pagada) AS DOUBLE), 0.0) AS monto_pagado,
+       COALESCE(CAST(SUM(CAST(total AS DECIMAL(28,6))) FILTER (WHERE NOT pagada) AS DOUBLE), 0.0)
+           AS monto_pendiente
+FROM b GROUP BY 1, 2
+"""

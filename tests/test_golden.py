@@ -340,3 +340,17 @@ def test_meter_changes(spark):
     readings = spark.createDataFrame(CONSUMPTIONS + extra, SCHEMA)
     got = rows(consumption.meter_changes(readings))
     assert got == [("CT1", "2024-07", 2, date(2024, 7, 1), date(2024, 7, 20), 10)]
+
+
+def test_company_collections_by_period(t):
+    got = rows(collections.company_collections_by_period(t.bills, t.contracts, t.payments), "company_id", "period")
+    # B6 (unknown contract) and B7 (no contract) are left out; B5 is unpaid with
+    # a zero total and B8 is unpaid without a total.
+    assert got == [
+        ("CO1", "2024-06", 1, 100.0, 1, 100.0, 0.0),
+        ("CO1", "2024-07", 1, 200.0, 1, 200.0, 0.0),
+        ("CO1", "2024-08", 1, 400.0, 1, 400.0, 0.0),
+        ("CO1", "2024-09", 1, 0.0, 0, 0.0, 0.0),
+        ("CO2", "2024-07", 1, 300.0, 1, 300.0, 0.0),
+        ("CO2", "2024-08", 1, 0.0, 0, 0.0, 0.0),
+    ]
