@@ -241,6 +241,10 @@ def reading_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return consumption.reading_coverage(read_table(spark, folder, "consumptions"))
 
 
+def active_contracts_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return consumption.active_contracts_by_month(read_table(spark, folder, "contracts"), as_of=RUN_DATE)
+
+
 def meter_changes(spark: SparkSession, folder: str) -> DataFrame:
     return consumption.meter_changes(read_table(spark, folder, "consumptions"))
 

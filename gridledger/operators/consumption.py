@@ -399,6 +399,48 @@ def meter_changes(consumptions: DataFrame, live: str = "empty") -> DataFrame:
     )
 
 
+def active_contracts_by_month(contracts: DataFrame, as_of: str = "2025-01-01") -> DataFrame:
+    """The contract portfolio over time: per month and market type, active, new and ended contracts.
+
+    A contract is active from the month of its start day through the month of
+    its end day, or through the month of ``as_of`` when it has no end or ends
+    later. Contracts without a start, starting after ``as_of``, or ending
+    before they start are never active. Per (month, market type, read by
+    ``market_label``): active contracts, contracts starting that month and
+    contracts ending that month (on or before ``as_of``). Each contract is
+    expanded into its active months, so the work grows with contracts times
+    months and every month is counted by many tasks.
+    """
+    end = F.lit(as_of).cast("date")
+    spans = (
+        contracts.where(F.col("contract_id").isNotNull())
+        .select(
+            "contract_id",
+            market_label().alias("market_type"),
+            calendar_day("start_date").alias("_start"),
+            calendar_day("end_date").alias("_end"),
+        )
+        .distinct()
+        .withColumn("_last", F.least(F.coalesce(F.col("_end"), end), end))
+        .where(F.col("_start").isNotNull() & (F.col("_start") <= end) & (F.col("_last") >= F.col("_start")))
+    )
+    months = spans.withColumn(
+        "_month",
+        F.explode(
+            F.sequence(
+                F.trunc("_start", "month"), F.trunc("_last", "month"), F.expr("INTERVAL 1 MONTH")
+            )
+        ),
+    )
+    starts = F.col("_month") == F.trunc("_start", "month")
+    ends = F.col("_end").isNotNull() & (F.col("_end") <= end) & (F.col("_month") == F.trunc("_end", "month"))
+    return months.groupBy(F.date_format("_month", "yyyy-MM").alias("month"), "market_type").agg(
+        F.count(F.lit(1)).alias("activos"),
+        F.count_if(starts).cast("bigint").alias("altas"),
+        F.count_if(ends).cast("bigint").alias("bajas"),
+    )
+
+
 # Reference SQL (DuckDB) for the jobs above, over tables registered as views.
 
 _EXACT_KWH = "CAST(SUM(CAST(kwh AS DECIMAL(28,6))) AS DOUBLE)"
@@ -577,3 +619,25 @@ FROM consumptions
 WHERE deleted_at = '' AND contract_id IS NOT NULL AND date IS NOT NULL
 GROUP BY 1, 2 HAVING COUNT(DISTINCT meter_id) > 1
 """
+
+ACTIVE_CONTRACTS_BY_MONTH_SQL = """
+WITH k AS (
+  SELECT DISTINCT contract_id, lower(trim(market_type)) AS market_type,
+         CAST(start_date AS DATE) AS s, CAST(end_date AS DATE) AS e
+  FROM contracts WHERE contract_id IS NOT NULL
+),
+l AS (
+  SELECT *, least(COALESCE(e, DATE '2025-01-01'), DATE '2025-01-01') AS last FROM k
+  WHERE s IS NOT NULL AND s <= DATE '2025-01-01'
+),
+m AS (
+  SELECT l.*, CAST(unnest(generate_series(date_trunc('month', s), date_trunc('month', last), INTERVAL 1 MONTH))
+                      AS DATE) AS month_day
+  FROM l WHERE last >= s
+)
+SELECT strftime(month_day, '%Y-%m') AS month, market_type, COUNT(*) AS activos,
+       CAST(COUNT(*) FILTER (WHERE month_day = date_trunc('month', s)) AS BIGINT) AS altas,
+       CAST(COUNT(*) FILTER (WHERE e IS NOT NULL AND e <= DATE '2025-01-01'
+                             AND month_day = date_trunc('month', e)) AS BIGINT) AS bajas
+FROM m GROUP BY 1, 2
+"""

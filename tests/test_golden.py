@@ -354,3 +354,16 @@ def test_company_collections_by_period(t):
         ("CO2", "2024-07", 1, 300.0, 1, 300.0, 0.0),
         ("CO2", "2024-08", 1, 0.0, 0, 0.0, 0.0),
     ]
+
+
+def test_active_contracts_by_month(t):
+    from edge_tables import N
+
+    got = rows(consumption.active_contracts_by_month(t.contracts, as_of="2024-03-15"), "month")
+    # CT1 is open from January 2024; CT3 starts and ends on January 1; CT2 ends
+    # before it starts and CT4 has no start, so neither is ever active.
+    assert got == [
+        ("2024-01", N, 2, 2, 1),
+        ("2024-02", N, 1, 0, 0),
+        ("2024-03", N, 1, 0, 0),
+    ]
