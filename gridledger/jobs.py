@@ -285,6 +285,10 @@ def company_collections_by_period(spark: SparkSession, folder: str) -> DataFrame
     return collections.company_collections_by_period(t.bills, t.contracts, t.payments)
 
 
+def bill_amount_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    return collections.bill_amount_anomalies(read_table(spark, folder, "bills"))
+
+
 def payment_delay_by_period(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return collections.payment_delay_by_period(t.bills, t.payments)

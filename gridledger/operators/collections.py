@@ -433,6 +433,56 @@ def company_collections_by_period(
     )
 
 
+BILL_HIGH = "ALTO"
+BILL_LOW = "BAJO"
+
+
+def bill_amount_anomalies(
+    bills: DataFrame,
+    high: float = 2.0,
+    low: float = 0.5,
+    min_bills: int = 3,
+    cancelled: str = "cancelled",
+) -> DataFrame:
+    """Bills far from their contract's usual amount.
+
+    Over uncancelled bills (a NULL status counts as uncancelled) with a
+    contract and a positive total, each contract with at least ``min_bills``
+    of them gets a mean bill: the exact sum over the count. A bill is flagged
+    ``ALTO`` when its total is strictly above ``high`` times the mean and
+    ``BAJO`` when strictly below ``low`` times it. Per flagged bill: its ID,
+    contract, period, total, the mean (2 dp) and total over mean (2 dp).
+    The means are one row per contract, so joining them back to the bills
+    moves no more than the bills themselves.
+    """
+    positive = bills.where(
+        F.col("contract_id").isNotNull()
+        & (F.col("total") > 0)
+        & ~F.coalesce(label_in("status", [cancelled]), F.lit(False))
+    ).select("id", "contract_id", "period", "total")
+    means = (
+        positive.groupBy(F.col("contract_id").alias("_contract"))
+        .agg(F.sum(exact("total")).cast("double").alias("_sum"), F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") >= F.lit(min_bills))
+        .select("_contract", (F.col("_sum") / F.col("_n")).alias("_mean"))
+    )
+    kind = (
+        F.when(F.col("total") > F.lit(high) * F.col("_mean"), F.lit(BILL_HIGH))
+        .when(F.col("total") < F.lit(low) * F.col("_mean"), F.lit(BILL_LOW))
+    )
+    return (
+        positive.join(means, F.col("contract_id") == F.col("_contract"), "inner")
+        .withColumn("tipo", kind)
+        .where(F.col("tipo").isNotNull())
+        .select(
+            "id", "contract_id", "period", "total",
+            round_half_even(F.col("_mean"), 2).alias("promedio_contrato"),
+            round_half_even(F.col("total") / F.col("_mean"), 2).alias("razon"),
+            "tipo",
+        )
+    )
+
+
 AGING_BUCKETS = ((30, "0-30"), (60, "31-60"), (90, "61-90"))
 OLDEST_BUCKET = ">90"
 
@@ -699,3 +749,24 @@ SELECT company_id, period, COUNT(*) AS facturas,
            AS monto_pendiente
 FROM b GROUP BY 1, 2
 """
+
+BILL_AMOUNT_ANOMALIES_SQL = """
+WITH p AS (
+  SELECT id, contract_id, period, total FROM bills
+  WHERE contract_id IS NOT NULL AND total > 0
+    AND NOT COALESCE(lower(strip_accents(status)) = 'cancelled', FALSE)
+),
+m AS (
+  SELECT contract_id, CAST(SUM(CAST(total AS DECIMAL(28,6))) AS DOUBLE) / COUNT(*) AS mean
+  FROM p GROUP BY contract_id HAVING COUNT(*) >= 3
+),
+f AS (
+  SELECT p.*, m.mean,
+         CASE WHEN p.total > 2.0 * m.mean THEN 'ALTO' WHEN p.total < 0.5 * m.mean THEN 'BAJO' END AS tipo
+  FROM p JOIN m ON p.contract_id = m.contract_id
+)
+SELECT id, contract_id, period, total,
+       round_even(mean * 100, 0) / 100 + 0.0 AS promedio_contrato,
+       round_even(total / mean * 100, 0) / 100 + 0.0 AS razon, tipo
+FROM f WHERE tipo IS NOT NULL
+"""

@@ -367,3 +367,25 @@ def test_active_contracts_by_month(t):
         ("2024-02", N, 1, 0, 0),
         ("2024-03", N, 1, 0, 0),
     ]
+
+
+def test_bill_amount_anomalies(spark, t):
+    from datetime import datetime as dt
+    from edge_tables import BILLS
+    from gridledger.sources.schema import BILLS as SCHEMA
+
+    assert rows(collections.bill_amount_anomalies(t.bills)) == [
+        ("B1", "CT1", "2024-06", 100.0, 233.33, 0.43, "BAJO")
+    ]
+    # Made-up extra bills: a cancelled one that must not move CT1's mean, and a
+    # large one. CT1's positive uncancelled totals are then 100, 200, 400 and 1300.
+    extra = [
+        ("B9", "CT1", "2024-10", dt(2024, 10, 31), 5000.0, "Cancelled"),
+        ("B10", "CT1", "2024-11", dt(2024, 11, 30), 1300.0, "issued"),
+    ]
+    bills = spark.createDataFrame(BILLS + extra, SCHEMA)
+    assert rows(collections.bill_amount_anomalies(bills), "id") == [
+        ("B1", "CT1", "2024-06", 100.0, 500.0, 0.2, "BAJO"),
+        ("B10", "CT1", "2024-11", 1300.0, 500.0, 2.6, "ALTO"),
+        ("B2", "CT1", "2024-07", 200.0, 500.0, 0.4, "BAJO"),
+    ]
