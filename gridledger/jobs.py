@@ -289,6 +289,11 @@ def bill_amount_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return collections.bill_amount_anomalies(read_table(spark, folder, "bills"))
 
 
+def billing_by_tax_regime(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return collections.billing_by_tax_regime(t.bills, t.contracts, t.companies)
+
+
 def payment_delay_by_period(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return collections.payment_delay_by_period(t.bills, t.payments)

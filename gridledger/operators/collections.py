@@ -483,6 +483,34 @@ def bill_amount_anomalies(
     )
 
 
+def billing_by_tax_regime(bills: DataFrame, contracts: DataFrame, companies: DataFrame) -> DataFrame:
+    """Invoicing per tax regime: per regime and period, companies, bills and amount.
+
+    Bills reach a company through their contract; bills of unknown contracts
+    or companies are left out. The regime is the company's ``tax_payer`` in
+    lower case without surrounding spaces (NULL is its own group). Per
+    (regime, period): distinct companies billed, bills, and the exact billed
+    amount (NULL totals add nothing; NULL when none has a total).
+    """
+    owners = contracts.where(F.col("contract_id").isNotNull() & F.col("company_id").isNotNull()).select(
+        F.col("contract_id").alias("_contract"), F.col("company_id").alias("_company")
+    ).distinct()
+    regimes = companies.where(F.col("company_id").isNotNull()).select(
+        "company_id", F.lower(F.trim(F.col("tax_payer"))).alias("regimen")
+    ).distinct()
+    return (
+        bills.select("contract_id", "period", "total")
+        .join(owners, F.col("contract_id") == F.col("_contract"), "inner")
+        .join(regimes, F.col("_company") == F.col("company_id"), "inner")
+        .groupBy("regimen", "period")
+        .agg(
+            F.count_distinct("company_id").alias("empresas"),
+            F.count(F.lit(1)).alias("facturas"),
+            F.sum(exact("total")).cast("double").alias("facturado"),
+        )
+    )
+
+
 AGING_BUCKETS = ((30, "0-30"), (60, "31-60"), (90, "61-90"))
 OLDEST_BUCKET = ">90"
 
@@ -770,3 +798,14 @@ SELECT id, contract_id, period, total,
        round_even(total / mean * 100, 0) / 100 + 0.0 AS razon, tipo
 FROM f WHERE tipo IS NOT NULL
 """
+
+BILLING_BY_TAX_REGIME_SQL = """
+WITH k AS (
+  SELECT DISTINCT contract_id, company_id FROM contracts WHERE contract_id IS NOT NULL AND company_id IS NOT NULL
+),
+r AS (SELECT DISTINCT company_id, lower(trim(tax_payer)) AS regimen FROM companies WHERE company_id IS NOT NULL)
+SELECT r.regimen, b.period, COUNT(DISTINCT r.company_id) AS empresas, COUNT(*) AS facturas,
+       CAST(SUM(CAST(b.total AS DECIMAL(28,6))) AS DOUBLE) AS facturado
+FROM bills b JOIN k ON b.contract_id = k.contract_id JOIN r ON k.company_id = r.company_id
+GROUP BY 1, 2
+"""

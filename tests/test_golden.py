@@ -389,3 +389,22 @@ def test_bill_amount_anomalies(spark, t):
         ("B10", "CT1", "2024-11", 1300.0, 500.0, 2.6, "ALTO"),
         ("B2", "CT1", "2024-07", 200.0, 500.0, 0.4, "BAJO"),
     ]
+
+
+def test_billing_by_tax_regime(spark, t):
+    from edge_tables import N
+    from gridledger.sources.schema import COMPANIES as SCHEMA
+
+    # Made-up tax regimes: one regime spelled two ways.
+    companies = spark.createDataFrame(
+        [("CO1", "Acme", "Régimen Común", N, N), ("CO2", "", " régimen común ", N, N), ("CO3", N, N, N, N)],
+        SCHEMA,
+    )
+    got = rows(collections.billing_by_tax_regime(t.bills, t.contracts, companies), "period")
+    # B6 (unknown contract) and B7 (no contract) are left out; B8 has no total.
+    assert got == [
+        ("régimen común", "2024-06", 1, 1, 100.0),
+        ("régimen común", "2024-07", 2, 2, 500.0),
+        ("régimen común", "2024-08", 2, 2, 400.0),
+        ("régimen común", "2024-09", 1, 1, 0.0),
+    ]
