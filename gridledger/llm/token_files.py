@@ -19,9 +19,9 @@ from tokenizers import Tokenizer, normalizers
 
 END_OF_DOCUMENT = 1
 # Encoded words kept per worker process before the cache starts anew.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 400_000
 # Characters of text whose ids are handed back to Spark in one batch.
-BATCH_CHARACTERS = 4_000_000
+BATCH_CHARACTERS = 2_000_000
 # Characters that Python splits words at, but the tokenizer does not.
 NOT_WHITE_SPACE = ("\x1c", "\x1d", "\x1e", "\x1f")
 # The pieces that the vocabulary never merges across; each ends with a word-end token.
@@ -69,10 +69,7 @@ class WordEncoder:
     def encode_whole(self, text: str) -> bytes:
         return np.asarray(self.whole.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
-    def _learn(self, words: list[str]) -> None:
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        fresh = [w for w in dict.fromkeys(words) if w not in self.known]
+    def _learn(self, fresh: list[str]) -> None:
         encoded = self.normalised.encode_batch_fast([" ".join(fresh)], add_special_tokens=False)[0]
         ids = np.asarray(encoded.ids, dtype="<u4")
         piece_stops = np.flatnonzero(self.ends[ids]) + 1
@@ -85,15 +82,23 @@ class WordEncoder:
             self.known[word] = data[start:stop]
             start = stop
 
-    def encode(self, text: str) -> bytes:
-        """The text's ids as little-endian unsigned 32-bit integers."""
+    def _words(self, text: str) -> list[str] | None:
+        """The text's lower-case words, or None when it has to be encoded whole."""
         lower = text.lower()
         if any(s in text for s in self.odd) or not (is_normalized("NFC", text) and is_normalized("NFC", lower)):
-            return self.encode_whole(text)
-        words = lower.split()
-        if not self.known.keys() >= set(words):
-            self._learn(words)
-        return b"".join(map(self.known.__getitem__, words))
+            return None
+        return lower.split()
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Each text's ids as little-endian unsigned 32-bit integers."""
+        split = [self._words(t) for t in texts]
+        if len(self.known) > CACHED_WORDS:
+            self.known.clear()
+        fresh = set().union(*(w for w in split if w)) - self.known.keys()
+        if fresh:
+            self._learn(list(fresh))
+        find = self.known.__getitem__
+        return [self.encode_whole(t) if w is None else b"".join(map(find, w)) for t, w in zip(texts, split)]
 
 
 def _batches(rows: Iterator[tuple], size: Callable[[tuple], int]) -> Iterator[list[tuple]]:
@@ -127,7 +132,7 @@ def write_token_files(
         end = np.uint32(end_id).astype("<u4").tobytes()
         rows = ((k, t or "") for b in batches for k, t in zip(b.column(0), b.column(1).to_pylist()))
         for group in _batches(rows, lambda row: len(row[1])):
-            encoded = [encoder.encode(text) + end for _, text in group]
+            encoded = [ids + end for ids in encoder.encode([text for _, text in group])]
             counts = np.array([len(e) // 4 for e in encoded], dtype=np.int64)
             stops = np.concatenate([[0], np.cumsum(counts)])
             ids = np.frombuffer(b"".join(encoded), dtype="<i4")
@@ -141,7 +146,7 @@ def write_token_files(
             )
             offset += int(stops[-1])
 
-    ordered = documents.select("doc_id", "text").repartitionByRange("doc_id", "text").sortWithinPartitions("doc_id", "text")
+    ordered = documents.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     (
         ordered.mapInArrow(run, f"doc_id {kind.simpleString()}, offset long, ids array<int>")
         .write.option("orc.bloom.filter.columns", "doc_id").option("orc.create.index", "true")
