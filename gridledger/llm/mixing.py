@@ -15,7 +15,7 @@ WEIGHTS = (3, 1, 2)
 SHARE = 1.5
 MOST_REPEATS = 2
 BLOCK_WORDS = 32
-DOCUMENTS_PER_SHARD = 50_000
+DOCUMENTS_PER_SHARD = 2_000
 SEED = 17
 
 
