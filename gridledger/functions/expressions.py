@@ -57,16 +57,21 @@ def label_in(column: str | Column, values: Iterable[str]) -> Column:
 
 
 def exact(column: str | Column) -> Column:
-    """The value as a six-decimal exact number, ready to be summed."""
-    return col_of(column).cast(EXACT_TYPE)
+    """The value as a six-decimal exact number; NULL when it has none (NaN, infinity, 1e22 and beyond)."""
+    return col_of(column).try_cast(EXACT_TYPE)
 
 
 def exact_sum(column: str | Column) -> Column:
     """Sum of a double column, exact to six decimals, as a double.
 
-    NULLs are ignored; the sum is NULL when every input is NULL.
+    NULLs are ignored; the sum is NULL when every input is NULL. Values that
+    have no exact form are added as doubles, so a NaN, an infinity or a huge
+    value shows in the total.
     """
-    return F.sum(exact(column)).cast("double")
+    value = col_of(column)
+    total = F.sum(exact(value)).cast("double")
+    rest = F.sum(F.when(exact(value).isNull(), value.cast("double")))
+    return F.when(rest.isNull(), total).otherwise(F.coalesce(total, F.lit(0.0)) + rest)
 
 
 def round_half_even(x: Column, digits: int) -> Column:

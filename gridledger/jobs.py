@@ -13,6 +13,8 @@ recovery, 30 days, horizons 7/30/60 and the ``contribution`` line type.
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,9 +48,9 @@ def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> Data
 
 
 def register_tables(spark: SparkSession, folder: str) -> DataFrame:
-    root = run_folder(spark, "register_tables")
-    database = "utility_" + root.rsplit("-", 1)[-1]
-    return catalog.register_tables(spark, _t(spark, folder), database, location=f"{root}/warehouse")
+    """The stored files of ``folder``, registered in place under a database named after it."""
+    database = f"utility_{zlib.crc32(folder.rstrip('/').encode()):08x}"
+    return catalog.register_tables(spark, _t(spark, folder), database, files=folder)
 
 
 def _conform(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -92,7 +94,7 @@ def conform_payments(spark: SparkSession, folder: str) -> DataFrame:
 def conform_meter_feed(spark: SparkSession, folder: str) -> DataFrame:
     root = run_folder(spark, "conform_meter_feed")
     parsed = feed.parse_feed(read_feed(spark, folder)).checkpoint()
-    parsed.where(F.col("reject_reason").isNull()).drop("reject_reason").write.parquet(f"{root}/readings")
+    parsed.where(F.col("reject_reason").isNull()).select(*feed.READING_COLUMNS).write.parquet(f"{root}/readings")
     parsed.where(F.col("reject_reason").isNotNull()).write.parquet(f"{root}/quarantine")
     return parsed
 

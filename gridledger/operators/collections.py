@@ -24,7 +24,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridledger.functions.expressions import (
-    EXACT_TYPE,
     calendar_day,
     exact,
     exact_sum,
@@ -33,6 +32,7 @@ from gridledger.functions.expressions import (
     percent,
     round_half_even,
 )
+from gridledger.functions.joins import spread_join
 
 GRADES = (
     (90.0, "Perfecto"),
@@ -173,9 +173,7 @@ def recovery_by_horizon(
     for n in horizons:
         within = F.col("paid_at") <= F.col("cuttoff_date") + F.make_dt_interval(F.lit(n))
         sums.append(
-            F.sum(F.when(within, exact("total")).otherwise(F.lit(0).cast(EXACT_TYPE)))
-            .cast("double")
-            .alias(f"pagado_{n}_dias")
+            exact_sum(F.when(within, F.col("total")).otherwise(F.lit(0.0))).alias(f"pagado_{n}_dias")
         )
     agg = rows.groupBy("period").agg(*sums)
     pcts = [
@@ -286,7 +284,7 @@ def bills_without_readings(
     grouped = flagged.groupBy("period").agg(
         F.count(F.lit(1)).alias("facturas"),
         F.count_if(sin).cast("bigint").alias("sin_lecturas"),
-        F.coalesce(F.sum(F.when(sin, exact("total"))).cast("double"), F.lit(0.0)).alias("monto_sin_lecturas"),
+        F.coalesce(exact_sum(F.when(sin, F.col("total"))), F.lit(0.0)).alias("monto_sin_lecturas"),
     )
     return grouped.withColumn(
         "pct_sin_lecturas",
@@ -340,7 +338,7 @@ def bill_lines_by_period(bills: DataFrame, bill_details: DataFrame) -> DataFrame
     per_bill = (
         bill_details.where(F.col("bill_id").isNotNull())
         .groupBy("bill_id", F.lower(F.trim(F.col("line_type"))).alias("line_type"))
-        .agg(F.count(F.lit(1)).alias("_n"), F.sum(exact("amount")).alias("_amount"))
+        .agg(F.count(F.lit(1)).alias("_n"), exact_sum("amount").alias("_amount"))
     )
     return (
         per_bill.join(bills.select("id", "period"), F.col("bill_id") == F.col("id"), "inner")
@@ -348,7 +346,7 @@ def bill_lines_by_period(bills: DataFrame, bill_details: DataFrame) -> DataFrame
         .agg(
             F.sum("_n").cast("bigint").alias("lineas"),
             F.count_distinct("bill_id").alias("facturas"),
-            F.sum("_amount").cast("double").alias("monto"),
+            exact_sum("_amount").alias("monto"),
         )
     )
 
@@ -373,7 +371,7 @@ def unbilled_consumption(
     per_month = (
         consumptions.where(live_filter(live) & F.col("contract_id").isNotNull() & F.col("date").isNotNull())
         .groupBy("contract_id", F.date_format("date", "yyyy-MM").alias("month"))
-        .agg(F.count(F.lit(1)).alias("lecturas"), F.sum(exact("kwh")).cast("double").alias("kwh_total"))
+        .agg(F.count(F.lit(1)).alias("lecturas"), exact_sum("kwh").alias("kwh_total"))
     )
     billed = (
         bills.where(
@@ -462,7 +460,7 @@ def bill_amount_anomalies(
     ).select("id", "contract_id", "period", "total")
     means = (
         positive.groupBy(F.col("contract_id").alias("_contract"))
-        .agg(F.sum(exact("total")).cast("double").alias("_sum"), F.count(F.lit(1)).alias("_n"))
+        .agg(exact_sum("total").alias("_sum"), F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") >= F.lit(min_bills))
         .select("_contract", (F.col("_sum") / F.col("_n")).alias("_mean"))
     )
@@ -471,7 +469,7 @@ def bill_amount_anomalies(
         .when(F.col("total") < F.lit(low) * F.col("_mean"), F.lit(BILL_LOW))
     )
     return (
-        positive.join(means, F.col("contract_id") == F.col("_contract"), "inner")
+        spread_join(positive, means.withColumnRenamed("_contract", "contract_id"), ["contract_id"], ["id"])
         .withColumn("tipo", kind)
         .where(F.col("tipo").isNotNull())
         .select(
@@ -506,7 +504,7 @@ def billing_by_tax_regime(bills: DataFrame, contracts: DataFrame, companies: Dat
         .agg(
             F.count_distinct("company_id").alias("empresas"),
             F.count(F.lit(1)).alias("facturas"),
-            F.sum(exact("total")).cast("double").alias("facturado"),
+            exact_sum("total").alias("facturado"),
         )
     )
 

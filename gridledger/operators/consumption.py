@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from gridledger.functions.expressions import (
     calendar_day,
-    exact,
     exact_sum,
     live_filter,
     month_bounds,
@@ -46,12 +45,12 @@ def _consumption_summary(readings: DataFrame, keys: list) -> DataFrame:
     shuffle carries one row per day instead of one per reading.
     """
     per_day = readings.groupBy(*keys, calendar_day("date").alias("_day")).agg(
-        F.sum(exact("kwh")).alias("_kwh"), F.count(F.lit(1)).alias("_rows")
+        exact_sum("kwh").alias("_kwh"), F.count(F.lit(1)).alias("_rows")
     )
     return (
         per_day.groupBy(*keys)
         .agg(
-            F.sum("_kwh").cast("double").alias("kwh_total"),
+            exact_sum("_kwh").alias("kwh_total"),
             F.count("_day").alias("dias_con_consumo"),
             F.sum("_rows").cast("bigint").alias("total_registros"),
         )
@@ -199,7 +198,7 @@ def readings_outside_contract(
     daily = (
         consumptions.where(live_filter(live) & F.col("contract_id").isNotNull() & F.col("date").isNotNull())
         .groupBy("contract_id", calendar_day("date").alias("_day"))
-        .agg(F.count(F.lit(1)).alias("_n"), F.sum(exact("kwh")).alias("_kwh"))
+        .agg(F.count(F.lit(1)).alias("_n"), exact_sum("kwh").alias("_kwh"))
     )
     spans = contracts.select(
         F.col("contract_id").alias("_contract"),
@@ -213,7 +212,7 @@ def readings_outside_contract(
         .groupBy("contract_id", F.date_format("_day", "yyyy-MM").alias("month"))
         .agg(
             F.sum("_n").cast("bigint").alias("lecturas"),
-            F.sum("_kwh").cast("double").alias("kwh_total"),
+            exact_sum("_kwh").alias("kwh_total"),
         )
     )
 
@@ -241,7 +240,7 @@ def consumption_by_market_month(
     per_contract = (
         consumptions.where(live_filter(live) & F.col("contract_id").isNotNull() & F.col("date").isNotNull())
         .groupBy("contract_id", month_text("date").alias("month"))
-        .agg(F.count(F.lit(1)).alias("_n"), F.sum(exact("kwh")).alias("_kwh"))
+        .agg(F.count(F.lit(1)).alias("_n"), exact_sum("kwh").alias("_kwh"))
     )
     markets = contracts.where(F.col("contract_id").isNotNull()).select(
         F.col("contract_id").alias("_contract"), market_label().alias("market_type")
@@ -251,7 +250,7 @@ def consumption_by_market_month(
         .groupBy("market_type", "month")
         .agg(
             F.count(F.lit(1)).cast("bigint").alias("contratos"),
-            F.sum("_kwh").cast("double").alias("kwh_total"),
+            exact_sum("_kwh").alias("kwh_total"),
             F.sum("_n").cast("bigint").alias("total_registros"),
         )
     )
@@ -280,7 +279,7 @@ def solar_consumption_change(
     daily = (
         consumptions.where(live_filter(live) & F.col("contract_id").isNotNull() & F.col("date").isNotNull())
         .groupBy("contract_id", calendar_day("date").alias("_day"))
-        .agg(F.sum(exact("kwh")).alias("_kwh"))
+        .agg(exact_sum("kwh").alias("_kwh"))
     )
     owners = contracts.where(F.col("contract_id").isNotNull() & F.col("company_id").isNotNull()).select(
         F.col("contract_id").alias("_contract"), F.col("company_id").alias("_company")
@@ -296,12 +295,12 @@ def solar_consumption_change(
         .join(starts, F.col("_company") == F.col("company_id"), "inner")
         .where(in_window)
         .groupBy("company_id", "inicio_solar", "_day")
-        .agg(F.sum("_kwh").alias("_kwh"))
+        .agg(exact_sum("_kwh").alias("_kwh"))
     )
     before = F.col("_day") < F.col("inicio_solar")
     sides = by_day.groupBy(F.col("company_id").alias("_c"), F.col("inicio_solar").alias("_s")).agg(
-        F.sum(F.when(before, F.col("_kwh"))).alias("_kb"),
-        F.sum(F.when(~before, F.col("_kwh"))).alias("_ka"),
+        exact_sum(F.when(before, F.col("_kwh"))).alias("_kb"),
+        exact_sum(F.when(~before, F.col("_kwh"))).alias("_ka"),
         F.count_if(before).alias("_db"),
         F.count_if(~before).alias("_da"),
     )
@@ -337,7 +336,7 @@ def hourly_load_profile(consumptions: DataFrame, live: str = "empty") -> DataFra
     aggregate keyed by (month, hour, contract), so no group gathers in one task.
     """
     readings = consumptions.where(live_filter(live) & F.col("date").isNotNull() & F.col("hour").isNotNull())
-    total = F.sum(exact("kwh"))
+    total = exact_sum("kwh")
     return readings.groupBy(month_text("date").alias("month"), "hour").agg(
         F.count(F.lit(1)).alias("lecturas"),
         total.cast("double").alias("kwh_total"),

@@ -13,12 +13,15 @@ def _quoted(name: str) -> str:
 
 
 def register_tables(
-    spark: SparkSession, tables: Tables, database: str = "utility", location: str | None = None
+    spark: SparkSession, tables: Tables, database: str = "utility", location: str | None = None,
+    files: str | None = None,
 ) -> DataFrame:
     """Create ``database`` and its six tables if absent; return each table's row count.
 
     An existing table is left as it is, so running the job again changes
-    nothing. The counts come from scanning the registered tables by name.
+    nothing. With ``files``, the folder that holds ``<table>.parquet``, tables
+    are registered over the stored files and nothing is copied. The counts come
+    from scanning the registered tables by name.
     """
     db = _quoted(database)
     where = f" LOCATION '{location}'" if location else ""
@@ -27,7 +30,10 @@ def register_tables(
     for name, df in tables.items():
         full = f"{db}.{_quoted(name)}"
         if not spark.catalog.tableExists(f"{database}.{name}"):
-            df.write.mode("ignore").format("parquet").saveAsTable(full)
+            if files:
+                spark.catalog.createTable(f"{database}.{name}", path=f"{files.rstrip('/')}/{name}.parquet", source="parquet")
+            else:
+                df.write.mode("ignore").format("parquet").saveAsTable(full)
         counts.append(
             spark.table(full).agg(F.count(F.lit(1)).alias("row_count")).select(
                 F.lit(name).alias("table_name"), "row_count"

@@ -3,12 +3,13 @@
 Jobs write under the session's checkpoint folder (``spark.checkpoint.dir``),
 which on a cluster is a shared file system every executor can reach. Each run
 gets its own sub-folder, so a re-run never reads half of an older run's
-output. Only when the session has no checkpoint folder (a local session, as in
-tests) is a fresh local temporary folder set as the checkpoint folder.
+output. A session on one machine may leave the folder unset and gets a fresh
+temporary one; on a cluster that is an error.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -21,6 +22,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if not current:
         configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured and not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="gridledger-checkpoints-"))
         current = sc.getCheckpointDir()
     return current.rstrip("/")

@@ -28,6 +28,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridledger.functions.joins import spread_join
 from gridledger.sources.schema import KEY_COLUMNS, MAX_KEY_LENGTH, PRIMARY_KEYS, SCHEMAS
 
 REJECT_REASONS = ("null_key", "key_too_long", "duplicate_key", "bad_value")
@@ -46,12 +47,9 @@ def repeated_keys(df: DataFrame, key: str) -> DataFrame:
 
 def mark_repeated(df: DataFrame, key: str, flag: str = "_repeated") -> DataFrame:
     """Add a boolean column that is true on every row whose ``key`` is repeated."""
-    dups = repeated_keys(df, key)
-    return (
-        df.join(dups, F.col(key) == F.col("_dup_key"), "left")
-        .withColumn(flag, F.col("_dup_key").isNotNull())
-        .drop("_dup_key")
-    )
+    dups = repeated_keys(df, key).select(F.col("_dup_key").alias(key), F.lit(True).alias(flag))
+    others = [c for c in df.columns if c != key] or [key]
+    return spread_join(df, dups, [key], others, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
 def _too_long(columns: list[str]) -> Column:
