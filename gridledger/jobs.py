@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
-from gridledger.operators import anomalies, approximate, collections, consumption, contributions, quality
+from gridledger.operators import anomalies, approximate, collections, consumption, contributions, quality, readings
 from gridledger.plans import dashboard, refresh
 from gridledger.sinks import catalog, storage
 from gridledger.sinks.workspace import run_folder
@@ -550,3 +550,24 @@ def stream_late_readings(spark: SparkSession, folder: str) -> DataFrame:
     )
     return _read_or_empty(spark, f"{root}/late", schema)
 
+
+
+# Single readings
+
+
+def late_loaded_readings(spark: SparkSession, folder: str) -> DataFrame:
+    loads = spark.read.parquet(f"{folder.rstrip('/')}/reading_loads.parquet")
+    return readings.late_loaded_readings(read_table(spark, folder, "consumptions"), loads)
+
+
+def billed_vs_metered(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return readings.billed_vs_metered(t.bills, t.consumptions)
+
+
+def deduplicate_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Live readings, stored apart by whether they stay or repeat another."""
+    path = run_folder(spark, "deduplicate_readings")
+    marked = readings.mark_repeated_readings(read_table(spark, folder, "consumptions"))
+    marked.withColumn("stays", F.col("repite_a").isNull()).write.partitionBy("stays").parquet(path)
+    return spark.read.schema(marked.schema).parquet(path).select(marked.columns)
