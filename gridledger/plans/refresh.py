@@ -4,12 +4,12 @@
 saves it as the stored summary, replacing the previous content;
 ``refresh_kpi_periods`` recomputes chosen periods only; ``daily_kpi_refresh`` is
 the end-to-end daily run that drops orphan rows, builds the dashboard and the
-summary, and saves both. Every job overwrites its outputs, so re-running it on
-the same inputs leaves the same tables.
+summary, and saves both. Every job replaces its outputs once the new ones are
+complete (see ``sinks.versions``): a job that stops midway leaves the old tables
+in place, and re-running it on the same inputs gives the same tables.
 
 The summary holds one row per period, so it stays small however large the
-bills grow; a partial refresh rewrites it whole from a reliable checkpoint
-rather than deleting partition folders in place.
+bills grow, and a partial refresh writes it whole.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from gridledger.functions.expressions import exact_sum
 from gridledger.plans.dashboard import KPI_DASHBOARD_SQL, kpi_dashboard
+from gridledger.sinks.versions import read_version, save_version
 from gridledger.sources.integrity import write_foreign_key_split
 from gridledger.sources.tables import Tables
 
@@ -49,12 +50,12 @@ def kpi_summary(bills: DataFrame, as_of: str | dt.date) -> DataFrame:
 
 
 def read_summary(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(SUMMARY_SCHEMA).parquet(path)
+    return read_version(spark, path, SUMMARY_SCHEMA)
 
 
 def refresh_kpi_table(summary: DataFrame, path: str) -> None:
     """Save a period summary at ``path``, replacing what was there."""
-    summary.write.mode("overwrite").parquet(path)
+    save_version(summary, path)
 
 
 def _period_in(periods: Sequence[str | None]):
@@ -76,8 +77,7 @@ def refresh_kpi_periods(
     listed = _period_in(periods)
     current = read_summary(spark, path).where(~F.coalesce(listed, F.lit(False)))
     fresh = kpi_summary(bills.where(listed), as_of)
-    merged = current.unionByName(fresh).checkpoint()
-    merged.write.mode("overwrite").parquet(path)
+    save_version(current.unionByName(fresh), path)
 
 
 def daily_kpi_refresh(
@@ -91,9 +91,9 @@ def daily_kpi_refresh(
     is read back from the saved dashboard table.
     """
     good = write_foreign_key_split(tables, work_folder)
-    kpi_dashboard(good).write.mode("overwrite").parquet(dashboard_path)
-    kpi_summary(good.bills, as_of).write.mode("overwrite").parquet(summary_path)
-    return good.bills.sparkSession.read.parquet(dashboard_path)
+    save_version(kpi_dashboard(good), dashboard_path)
+    save_version(kpi_summary(good.bills, as_of), summary_path)
+    return read_version(good.bills.sparkSession, dashboard_path)
 
 
 # Reference SQL (DuckDB) for the summary, over tables registered as views.

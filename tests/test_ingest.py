@@ -151,10 +151,16 @@ def test_merge_into_month_store_rewrites_only_touched_months(spark):
     fd = _feed_rows(spark, rows)
     store = tempfile.mkdtemp(prefix="store-") + "/readings"
     storage.write_readings_by_month(stored, store, source="stored")
-    october = sorted(p.name for p in __import__("pathlib").Path(store, "month=2024-10").iterdir())
+
+    def october_files():
+        rows = storage.read_readings_by_month(spark, store, "2024-10").select(F.input_file_name().alias("file"))
+        return {r.file for r in rows.collect()}
+
+    october = october_files()
+    assert october
     integrity.merge_feed_into_store(spark, store, fd)
     integrity.merge_feed_into_store(spark, store, fd)
     back = storage.read_readings_by_month(spark, store, with_source=True).drop("month")
     expected = integrity.merge_meter_feed(stored, fd)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
-    assert sorted(p.name for p in __import__("pathlib").Path(store, "month=2024-10").iterdir()) == october
+    assert october_files() == october
