@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
-from gridledger.operators import anomalies, approximate, collections, consumption, contributions, quality, readings
-from gridledger.plans import dashboard, refresh
+from gridledger.operators import anomalies, approximate, collections, consumption, contributions, forecast, quality, readings
+from gridledger.plans import dashboard, month_close, publishing, refresh
 from gridledger.sinks import catalog, storage
 from gridledger.sinks.workspace import run_folder
-from gridledger.sources import feed, ingest, integrity
+from gridledger.sources import feed, ingest, integrity, references
 from gridledger.sources.schema import CONSUMPTIONS, SCHEMAS
 from gridledger.sources.tables import Tables, read_feed, read_table, read_tables
 from gridledger.streaming import feed_streams
@@ -160,6 +160,10 @@ def write_bill_details_clustered(spark: SparkSession, folder: str) -> DataFrame:
     return _clustered(spark, folder, "bill_details", ["bill_id"], ["bill_id", "line_type"])
 
 
+def write_bills_clustered(spark: SparkSession, folder: str) -> DataFrame:
+    return _clustered(spark, folder, "bills", ["id"], ["id"])
+
+
 def write_live_readings(spark: SparkSession, folder: str) -> DataFrame:
     path = run_folder(spark, "live_readings")
     storage.write_live_readings(read_table(spark, folder, "consumptions"), path)
@@ -194,9 +198,39 @@ def daily_kpi_refresh(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def month_end_close(spark: SparkSession, folder: str, period: str = "2024-07") -> DataFrame:
+    root = run_folder(spark, "month_end_close")
+    t = _t(spark, folder)
+    storage.write_readings_by_month(t.consumptions, f"{root}/readings")
+    storage.write_bills_by_period(t.bills, f"{root}/bills")
+    return month_close.save_closed_month(spark, f"{root}/readings", f"{root}/bills", t.payments, f"{root}/closed", period)
+
+
+def nightly_feed_load(spark: SparkSession, folder: str) -> DataFrame:
+    root = run_folder(spark, "nightly_feed_load")
+    storage.write_readings_by_month(read_table(spark, folder, "consumptions"), f"{root}/readings", source="stored")
+    month_close.save_monthly_consumption(spark, f"{root}/readings", f"{root}/monthly")
+    raw = read_feed(spark, folder)
+    feed.parse_feed(raw, reject_repeats=False).where(F.col("reject_reason").isNotNull()).write.parquet(f"{root}/quarantine")
+    return month_close.load_feed_into_store(spark, f"{root}/readings", f"{root}/monthly", raw)
+
+
+def publish_reports(spark: SparkSession, folder: str) -> DataFrame:
+    return publishing.publish_reports(spark, _t(spark, folder), run_folder(spark, "reports"))
+
+
+def reconcile_references(spark: SparkSession, folder: str) -> DataFrame:
+    tables = dict(_t(spark, folder).items()) | {"meter_feed": read_feed(spark, folder)}
+    return references.reconcile_references(spark, tables, run_folder(spark, "reconcile_references"))
+
+
 # Consumption
 
 
+def forecast_hourly_kwh(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.forecast_hourly_kwh(read_table(spark, folder, "consumptions"))
+
+
 def monthly_consumption(spark: SparkSession, folder: str) -> DataFrame:
     return consumption.monthly_consumption(read_table(spark, folder, "consumptions"))
 
