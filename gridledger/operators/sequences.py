@@ -6,11 +6,10 @@ that task becomes the whole job. ``previous_value`` computes the same result in
 slices: the sequence of each key is cut by a slice column that never decreases
 along the order (a month of the sequence's timestamp, say). The lag runs inside
 each (key, slice); the first row of each slice then takes the last value of the
-key's previous non-empty slice, carried over from one summary row per slice.
+key's previous non-empty slice.
 
-The window and the final join use the same NULL-safe key columns, so the rows
-are shuffled once by (key, slice) and the join reuses that partitioning; only
-the small per-slice summary moves again.
+Both kinds of rows come from the same shuffle by (key, slice), which Spark runs
+once; only the first row of each slice moves again.
 """
 
 from __future__ import annotations
@@ -39,12 +38,12 @@ def previous_value(
     when ``order`` starts with ``ts``. NULL keys form one sequence.
     """
     ordering = [F.col(c).asc_nulls_first() for c in order]
-    keyed = df.withColumn("_slice", slice_expr).select(
+    keyed = df.select(
         "*",
         F.coalesce(F.col(key).cast("string"), F.lit("")).alias("_k"),
         F.col(key).isNull().alias("_k_null"),
-        F.coalesce(F.col("_slice").cast("string"), F.lit("")).alias("_s"),
-        F.col("_slice").isNull().alias("_s_null"),
+        F.coalesce(slice_expr.cast("string"), F.lit("")).alias("_s"),
+        slice_expr.isNull().alias("_s_null"),
     )
     in_slice = Window.partitionBy(*_KEYS).orderBy(*ordering)
     whole_slice = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -54,13 +53,7 @@ def previous_value(
         F.row_number().over(in_slice).alias("_pos"),
         F.last(value).over(whole_slice).alias("_last"),
     )
-    across = Window.partitionBy("_k", "_k_null").orderBy(F.col("_slice").asc_nulls_first())
-    carried = (
-        sliced.where(F.col("_pos") == 1)
-        .select(*_KEYS, F.lag("_last", 1).over(across).alias("_carried"))
-    )
-    return (
-        sliced.join(carried, _KEYS, "left")
-        .withColumn(out, F.when(F.col("_pos") == 1, F.col("_carried")).otherwise(F.col("_prev")))
-        .drop(*_KEYS, "_slice", "_prev", "_pos", "_last", "_carried")
-    )
+    across = Window.partitionBy("_k", "_k_null").orderBy(slice_expr.asc_nulls_first())
+    later = sliced.where(F.col("_pos") > 1).select(*df.columns, F.col("_prev").alias(out))
+    first = sliced.where(F.col("_pos") == 1).select(*df.columns, F.lag("_last", 1).over(across).alias(out))
+    return later.unionByName(first)
