@@ -54,17 +54,9 @@ def register_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _conform(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    root = run_folder(spark, f"conform_{table}")
-    raw = spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
-    ingest.ingest_table(raw, table, f"{root}/{table}", f"{root}/{table}_quarantine")
-    schema = SCHEMAS[table]
-    accepted = spark.read.schema(schema).parquet(f"{root}/{table}").withColumn(
-        "reject_reason", F.lit(None).cast("string")
-    )
-    rejected = spark.read.schema(
-        T.StructType(schema.fields + [T.StructField("reject_reason", T.StringType())])
-    ).parquet(f"{root}/{table}_quarantine")
-    return accepted.unionByName(rejected)
+    path = run_folder(spark, f"conform_{table}")
+    ingest.ingest_table(spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet"), table, path)
+    return ingest.read_delivery(spark, path, table)
 
 
 def conform_companies(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,8 +25,9 @@ adaptive execution can split that key on the join.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gridledger.functions.joins import spread_join
 from gridledger.sources.schema import KEY_COLUMNS, MAX_KEY_LENGTH, PRIMARY_KEYS, SCHEMAS
@@ -95,16 +96,21 @@ def split_conformed(conformed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted, rejected
 
 
-def ingest_table(raw: DataFrame, table: str, table_path: str, quarantine_path: str) -> None:
-    """Conform a delivery and write accepted rows and quarantined rows as Parquet.
+def ingest_table(raw: DataFrame, table: str, path: str) -> None:
+    """Conform a delivery and write it once, to ``accepted=true`` and ``accepted=false`` under ``path``."""
+    conformed = conform_table(raw, table)
+    conformed.withColumn("accepted", F.col("reject_reason").isNull()).write.partitionBy("accepted").parquet(path)
 
-    The delivery is conformed once; both outputs are written from a reliable
-    checkpoint of it, so re-running after a failure writes the same rows.
+
+def read_delivery(spark: SparkSession, path: str, table: str, accepted: bool | None = None) -> DataFrame:
+    """A delivery written by ``ingest_table``: the table's columns and ``reject_reason``.
+
+    ``accepted`` chooses the table's rows (True) or the quarantine (False), and
+    only their folder is read.
     """
-    conformed = conform_table(raw, table).checkpoint()
-    accepted, rejected = split_conformed(conformed)
-    accepted.write.mode("overwrite").parquet(table_path)
-    rejected.write.mode("overwrite").parquet(quarantine_path)
+    schema = T.StructType([*SCHEMAS[table].fields]).add("reject_reason", T.StringType()).add("accepted", T.BooleanType())
+    rows = spark.read.schema(schema).parquet(path)
+    return (rows if accepted is None else rows.where(F.col("accepted") == accepted)).drop("accepted")
 
 
 # Reference SQL (DuckDB) for conforming each stored table, over tables registered as views.
