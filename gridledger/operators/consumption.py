@@ -70,9 +70,12 @@ def monthly_consumption(
     reading (2 decimals), that day count, and the row count. Zero, negative
     and NULL readings count as rows and days; repeated readings all count.
     ``live="null"`` shows the readings a NULL delete marker leaves out of the
-    default figure, and ``live="either"`` counts both conventions.
+    default figure, and ``live="either"`` counts both conventions. Of readings
+    stored by ``month``, only that month's folder is read.
     """
     start, end = month_bounds(year, month)
+    if "month" in consumptions.columns:
+        consumptions = consumptions.where(F.col("month") == F.lit(f"{year:04d}-{month:02d}"))
     readings = consumptions.where(live_filter(live) & (F.col("date") >= start) & (F.col("date") < end))
     return _consumption_summary(readings, ["contract_id"]).select(
         "contract_id", "kwh_total", "kwh_promedio_diario", "dias_con_consumo", "total_registros"
