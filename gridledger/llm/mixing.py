@@ -71,10 +71,12 @@ def source_targets(
 def apportion(shards: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     """Adds ``quota``, whole blocks to take, to shards with ``source, shard, shard_size, source_size, target``.
 
-    Within each source the blocks go one by one to the shard with the highest
-    quotient ``share / (2 * blocks so far + 1)`` (Sainte-Laguë). All but the
-    last few follow from rounding each shard's exact share to the nearest
-    whole number; the quotients next in line settle the rest.
+    Blocks go one by one to the source, and within it to the shard, with the
+    highest quotient ``share / (2 * blocks so far + 1)`` (Sainte-Laguë). Giving
+    blocks to sources while a quotient is worth half a block or more rounds
+    every target to whole blocks, so no source waits for another. Within a
+    source all but the last few blocks follow from rounding each shard's exact
+    share; the quotients next in line settle the rest.
     """
     whole = F.round(F.col("target") / block_words)
     share = F.try_divide(F.col("target") * F.col("shard_size"), F.col("source_size") * F.lit(float(block_words)))
