@@ -6,6 +6,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -52,24 +53,36 @@ STOP_HIGH = 0.3
 MOST_LINKED = 0.4
 
 
+class Place(NamedTuple):
+    """Where text stands: ``holder`` numbers the innermost <article> or <main>, 0 for none; ``article`` is True in the former."""
+
+    around: bool = False
+    holder: int = 0
+    article: bool = False
+
+
 @dataclass
 class Block:
     """Running text between two block boundaries, and what surrounds it."""
 
-    around: bool
-    article: bool
+    place: Place
     heading: bool
     parts: list[str] = field(default_factory=list)
     linked: int = 0
     text: str = ""
 
+    @property
+    def mostly_links(self) -> bool:
+        return self.linked > MOST_LINKED * len(self.text)
+
 
 class _Blocks(HTMLParser):
     """Cuts a page into blocks. Unclosed and stray tags are tolerated."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, bool]] = []
+        self.open: list[tuple[str, Place]] = []
+        self.holders = 0
         self.counts: dict[str, int] = {}
         self.hidden: str | None = None
         self.depth = 0
@@ -77,8 +90,8 @@ class _Blocks(HTMLParser):
         self.blocks: list[Block] = []
         self.block: Block | None = None
 
-    def _inside(self) -> tuple[bool, bool]:
-        return self.open[-1][1:] if self.open else (False, False)
+    def _inside(self) -> Place:
+        return self.open[-1][1] if self.open else Place()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.hidden:
@@ -99,15 +112,18 @@ class _Blocks(HTMLParser):
             return
         if tag == "p" and self.open and self.open[-1][0] == "p":
             self._close("p")
-        around, article = self._inside()
+        around, holder, article = self._inside()
         given = dict(attrs)
         names = f"{given.get('class') or ''} {given.get('id') or ''}"
         # A page's own header surrounds the article; an article's header belongs to it.
-        outer = tag in AROUND or (tag == "header" and not article) or "hidden" in given
-        named = tag not in ("html", "body", *ARTICLE) and AROUND_NAMES.search(names) and not (article and tag == "header")
+        outer = tag in AROUND or (tag == "header" and not holder) or "hidden" in given
+        named = tag not in ("html", "body", *ARTICLE) and AROUND_NAMES.search(names) and not (holder and tag == "header")
         comment = tag in ARTICLE and re.search(r"(?i)comment|reply", names)
         around = around or bool(outer or named or comment or given.get("role") in AROUND_ROLES)
-        self.open.append((tag, around, article or tag in ARTICLE))
+        if tag in ARTICLE:
+            self.holders += 1
+            holder, article = self.holders, tag == "article"
+        self.open.append((tag, Place(around, holder, article)))
         self.counts[tag] = self.counts.get(tag, 0) + 1
 
     def _close(self, tag: str) -> None:
@@ -134,33 +150,50 @@ class _Blocks(HTMLParser):
         if self.hidden:
             return
         if self.block is None:
-            around, article = self._inside()
             heading = bool(self.open) and self.open[-1][0] in ("h1", "h2", "h3", "h4", "h5", "h6")
-            self.block = Block(around, article, heading)
+            self.block = Block(self._inside(), heading)
             self.blocks.append(self.block)
         self.block.parts.append(data)
         if self.links:
             self.block.linked += len(data.strip())
 
 
-def first_pass(block: Block, has_article: bool) -> bool | None:
+def first_pass(block: Block) -> bool | None:
     """True for text, False for surroundings, None when the block alone does not tell."""
-    size = len(block.text)
-    if block.around or (has_article and not block.article):
-        return False
-    linked = block.linked / size
-    if block.article:
-        # What an article holds is text, however it reads, unless it is all links.
-        return True if linked < MOST_LINKED else None
-    if linked > MOST_LINKED:
+    size, held = len(block.text), block.place.holder > 0
+    if block.place.around:
         return False
+    if block.mostly_links:
+        return None if held else False
     if size < SHORT or block.heading:
         return None
     words = WORD.findall(block.text.lower())
     stops = sum(w in STOP_WORDS for w in words) / max(1, len(words))
     if stops >= STOP_HIGH or (stops >= STOP_LOW and size >= LONG):
         return True
-    return None if stops >= STOP_LOW else False
+    # Tables and lists of names read unlike sentences, but articles have them.
+    return None if stops >= STOP_LOW or held else False
+
+
+def weigh_articles(blocks: list[Block], labels: list[bool | None]) -> list[bool | None]:
+    """First-pass labels, corrected by what the page uses <article> and <main> for.
+
+    Where most of the text found so far stands in articles, their undecided
+    blocks are text too; where it does not, articles may be teaser cards and
+    their blocks stay undecided. <main> is never a card. Outside of the
+    elements that hold most of the text, only long blocks decide for themselves.
+    """
+    found = [b for b, label in zip(blocks, labels) if label]
+    total = sum(len(b.text) for b in found)
+    cards = 2 * sum(len(b.text) for b in found if b.place.article) < total
+    held = 2 * sum(len(b.text) for b in found if b.place.holder) > total
+
+    def weigh(block: Block, label: bool | None) -> bool | None:
+        if block.place.holder:
+            return True if label is None and not block.mostly_links and not (cards and block.place.article) else label
+        return None if label and held and len(block.text) < LONG else label
+
+    return [weigh(b, label) for b, label in zip(blocks, labels)]
 
 
 def second_pass(labels: list[bool | None], headings: list[bool]) -> list[bool]:
@@ -199,8 +232,14 @@ def main_text(html: str | None) -> str:
         block.text = SPACE.sub(" ", "".join(block.parts)).strip()
         if block.text:
             blocks.append(block)
-    has_article = any(b.article and not b.around for b in blocks)
-    labels = second_pass([first_pass(b, has_article) for b in blocks], [b.heading for b in blocks])
+    labels = weigh_articles(blocks, [first_pass(b) for b in blocks])
+    # Neighbours count within the same article, or outside of all.
+    groups: dict[int, list[int]] = {}
+    for i, block in enumerate(blocks):
+        groups.setdefault(0 if block.place.around else block.place.holder, []).append(i)
+    for members in groups.values():
+        for i, label in zip(members, second_pass([labels[i] for i in members], [blocks[i].heading for i in members])):
+            labels[i] = label
     return "\n\n".join(b.text for b, keep in zip(blocks, labels) if keep)
 
 
