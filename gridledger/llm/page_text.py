@@ -28,6 +28,7 @@ BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements whose text readers never see as text.
 HIDDEN = frozenset("head script style template noscript svg math iframe object canvas audio video select textarea button title".split())
 # Elements that never have content or an end tag.
@@ -35,10 +36,18 @@ EMPTY = frozenset("area base br col embed hr img input link meta param source tr
 # Elements and names that hold what surrounds an article.
 AROUND = frozenset("nav footer aside form menu dialog".split())
 ARTICLE = frozenset("article main".split())
-AROUND_NAMES = re.compile(
-    r"(?i)(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|masthead|menu|nav\w*|newsletter|"
-    r"notices?|pagination|popup|promo\w*|related|repl(?:y|ies)|share|sharing|sidebar|side|site-header|skip|social|sponsor\w*|subscribe|"
-    r"toolbar|widget|header)(?:$|[\s_-])"
+# Whole class names that mean surroundings wherever they stand.
+AROUND_CLASSES = re.compile(
+    r"(?i)(?:ads?|advert(?:s|isements?|ising)?|ad[_-](?:banner|box|container|slot|unit|wrapper)|breadcrumbs?|comments?|"
+    r"comments?[_-](?:\d+|area|body|form|list|section|thread)|commentlist|(?:cookies?|consent|gdpr)[_-](?:banner|bar|box|message|notice|popup)|disqus(?:_thread)?|"
+    r"nav(?:bar|igation)?|(?:main|site|page|post)[_-]nav(?:igation)?|newsletter|newsletter[_-](?:box|form|signup)|pagination|popup|repl(?:y|ies)|"
+    r"related[_-](?:articles|content|links|news|posts|stories)|(?:share|sharing|social)[_-](?:bar|buttons|icons|links)|sidebar|"
+    r"site[_-](?:footer|header)|skip[_-]link|sponsored|toolbar)"
+)
+# Whole names that mean surroundings outside of an article. Within one they may name a part of it.
+OUTER_NAMES = re.compile(
+    r"(?i)(?:banner|consent|cookies?|footer|gdpr|header|masthead|menu|notices?|promo(?:tion)?s?|related|share|sharing|side|skip|"
+    r"social|sponsors?|subscribe|widget)"
 )
 AROUND_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert form menu".split())
 
@@ -54,11 +63,17 @@ MOST_LINKED = 0.4
 
 
 class Place(NamedTuple):
-    """Where text stands: ``holder`` numbers the innermost <article> or <main>, 0 for none; ``article`` is True in the former."""
+    """Where text stands.
+
+    ``holder`` numbers the innermost <article> or <main>, 0 for none;
+    ``article`` is True in the former. Lists of links in a ``doubtful`` place
+    are not text.
+    """
 
     around: bool = False
     holder: int = 0
     article: bool = False
+    doubtful: bool = False
 
 
 @dataclass
@@ -112,18 +127,22 @@ class _Blocks(HTMLParser):
             return
         if tag == "p" and self.open and self.open[-1][0] == "p":
             self._close("p")
-        around, holder, article = self._inside()
+        around, holder, article, doubtful = self._inside()
         given = dict(attrs)
-        names = f"{given.get('class') or ''} {given.get('id') or ''}"
+        names = (given.get("class") or "").split()
+        if tag in ARTICLE or not (holder or tag in HEADINGS):
+            # Within an article, and on headings, an id repeats a heading's words.
+            names += (given.get("id") or "").split()
+        vague = tag not in ARTICLE and any(map(OUTER_NAMES.fullmatch, names))
+        named = any(map(AROUND_CLASSES.fullmatch, names)) or (vague and not holder)
         # A page's own header surrounds the article; an article's header belongs to it.
         outer = tag in AROUND or (tag == "header" and not holder) or "hidden" in given
-        named = tag not in ("html", "body", *ARTICLE) and AROUND_NAMES.search(names) and not (holder and tag == "header")
-        comment = tag in ARTICLE and re.search(r"(?i)comment|reply", names)
-        around = around or bool(outer or named or comment or given.get("role") in AROUND_ROLES)
+        named = named and tag not in ("html", "body")
+        around = around or outer or named or given.get("role") in AROUND_ROLES
         if tag in ARTICLE:
             self.holders += 1
             holder, article = self.holders, tag == "article"
-        self.open.append((tag, Place(around, holder, article)))
+        self.open.append((tag, Place(around, holder, article, doubtful or vague)))
         self.counts[tag] = self.counts.get(tag, 0) + 1
 
     def _close(self, tag: str) -> None:
@@ -150,7 +169,7 @@ class _Blocks(HTMLParser):
         if self.hidden:
             return
         if self.block is None:
-            heading = bool(self.open) and self.open[-1][0] in ("h1", "h2", "h3", "h4", "h5", "h6")
+            heading = bool(self.open) and self.open[-1][0] in HEADINGS
             self.block = Block(self._inside(), heading)
             self.blocks.append(self.block)
         self.block.parts.append(data)
@@ -164,7 +183,7 @@ def first_pass(block: Block) -> bool | None:
     if block.place.around:
         return False
     if block.mostly_links:
-        return None if held else False
+        return None if held and (block.heading or not block.place.doubtful) else False
     if size < SHORT or block.heading:
         return None
     words = WORD.findall(block.text.lower())
