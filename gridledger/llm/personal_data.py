@@ -16,6 +16,19 @@ CONTEXT = 40
 CONTEXT_GAIN = 0.25
 # Matches whose lengths are summed together when positions are worked out.
 BLOCK = 128
+# Signs of a bank account number by country, the country code included.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _account_pattern() -> str:
+    """Each country's accounts at their own length, so that a word or number after one is not taken in."""
+    countries = "|".join(rf"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{size - 4}}}" for size, codes in ACCOUNT_LENGTHS.items())
+    return rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{countries})(?![A-Za-z0-9])"
 
 
 def _digits(found: Column) -> Column:
@@ -89,7 +102,7 @@ KINDS = (
     ),
     Kind(
         "iban", lambda t: t.rlike("[A-Z]{2}[0-9]{2}"),
-        r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+(?![A-Za-z0-9])",
+        _account_pattern(),
         lambda m: passes_mod_97(F.replace(m, F.lit(" "), F.lit(""))),
         0.75, r"(?i)iban|account|bank|konto|compte|cuenta",
     ),
