@@ -82,17 +82,16 @@ def read_clause(words: list[str], grammar: Grammar) -> dict[str, float] | None:
         if out is None:
             out = dict.fromkeys(CHANNELS, 0.0)
             targeted = not TARGETS.isdisjoint(words)
+        channel = None
+        if not REPORTS.isdisjoint(words[:place]):
+            channel = "reported"
+        elif not NEGATIONS.isdisjoint(words[max(0, place - NEGATED_WORDS) : place]):
+            channel = "negated"
         if threat:
             # A threat needs somebody it is aimed at.
-            out["threat"] += targeted
+            out[channel or "threat"] += targeted
         if weight is not None:
-            if not REPORTS.isdisjoint(words[:place]):
-                channel = "reported"
-            elif not NEGATIONS.isdisjoint(words[max(0, place - NEGATED_WORDS) : place]):
-                channel = "negated"
-            else:
-                channel = "targeted" if targeted else "plain"
-            out[channel] += weight
+            out[channel or ("targeted" if targeted else "plain")] += weight
     return out
 
 
