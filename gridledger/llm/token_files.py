@@ -84,7 +84,8 @@ class WordEncoder:
 
     def _words(self, text: str) -> list[str] | None:
         """The text's lower-case words, or None when it has to be encoded whole."""
-        lower = text.lower()
+        # Python gives a capital sigma at a word's end another small letter than the tokenizer does.
+        lower = text.replace("Σ", "σ").lower()
         if any(s in text for s in self.odd) or not (is_normalized("NFC", text) and is_normalized("NFC", lower)):
             return None
         return lower.split()
