@@ -11,21 +11,23 @@ CONTAINMENT = 0.8
 MOST_BROADCAST_ROWS = 1_000_000
 
 
-def shingle_hashes(text: Column, words_per_shingle: int = WORDS_PER_SHINGLE) -> Column:
-    """The distinct 64-bit hashes of a text's word shingles; empty when it has too few words.
+def words_of(text: Column) -> Column:
+    """Runs of letters and digits in lower case, so changed punctuation and line breaks do not hide a passage."""
+    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{M}\p{N}]+"), lambda w: w != "")
 
-    Words are runs of letters and digits, compared in lower case, so changed
-    punctuation and line breaks do not hide a passage.
-    """
-    words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{M}\p{N}]+"), lambda w: w != "")
 
-    def hashed(words: Column) -> Column:
-        last = F.size(words) - words_per_shingle
+def shingle_hashes(text: Column, *lengths: int) -> Column:
+    """The distinct 64-bit hashes of a text's shingles of each of ``lengths`` words; empty when it has too few words."""
+
+    def hashed(words: Column, length: int) -> Column:
+        last = F.size(words) - length
         starts = F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
-        return F.transform(starts, lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(words_per_shingle)]))
+        return F.transform(starts, lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(length)]))
 
     # Binding the words through a one-element array computes them once a text.
-    return F.array_distinct(F.flatten(F.transform(F.array(words), hashed)))
+    return F.array_distinct(F.flatten(F.transform(
+        F.array(words_of(text)), lambda words: F.concat(*[hashed(words, n) for n in lengths or (WORDS_PER_SHINGLE,)])
+    )))
 
 
 def item_signatures(items: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
@@ -62,25 +64,29 @@ def contained_items(
     The documents' shingles are first matched with the items' short MinHash
     signatures; only documents with enough matches are compared with all of an
     item's shingles. Signatures are broadcast when they are counted to be few
-    and joined by hash otherwise. NULL texts, and texts shorter than a
-    shingle, hold nothing and are held by nothing. Repeated rows give one
+    and joined by hash otherwise. An item shorter than a shingle is a
+    single one of its own length, which is then looked for as well. Texts
+    without words hold nothing and are held by nothing. Repeated rows give one
     result; rows without an id are not reported.
     """
+    count = F.size(words_of(F.col("text")))
+    short = benchmark.where(F.col("item_id").isNotNull() & count.between(1, words_per_shingle - 1)).select(count.alias("words")).distinct()
+    lengths = (words_per_shingle, *sorted(r["words"] for r in short.collect()))
+    own = F.when(count < words_per_shingle, F.array(F.xxhash64(words_of(F.col("text"))))).otherwise(shingle_hashes(F.col("text"), words_per_shingle))
     items = (
-        benchmark.select("item_id", shingle_hashes(F.col("text"), words_per_shingle).alias("hashes"))
-        .withColumn("size", F.size("hashes")).where("size > 0 AND item_id IS NOT NULL")
+        benchmark.where(F.col("item_id").isNotNull() & (count > 0)).select("item_id", own.alias("hashes")).withColumn("size", F.size("hashes"))
     )
     signatures = item_signatures(items, containment)
     few = signatures.count() <= most_broadcast_rows
     texts = documents.select("doc_id", "text").where("doc_id IS NOT NULL")
-    hashes = texts.select("doc_id", F.explode(shingle_hashes(F.col("text"), words_per_shingle)).alias("hash"))
+    hashes = texts.select("doc_id", F.explode(shingle_hashes(F.col("text"), *lengths)).alias("hash"))
     candidates = (
         hashes.join(F.broadcast(signatures) if few else signatures, "hash")
         .groupBy("doc_id", "item_id", "needed").agg(F.count_distinct("hash").alias("found"))
         .where("found >= needed").select("doc_id", "item_id")
     )
     compared = candidates.join(items, "item_id").join(texts, "doc_id")
-    shared = F.size(F.array_intersect("hashes", shingle_hashes(F.col("text"), words_per_shingle)))
+    shared = F.size(F.array_intersect("hashes", shingle_hashes(F.col("text"), *lengths)))
     return (
         compared.select("doc_id", "item_id", (shared / F.col("size")).alias("containment"))
         .where(F.col("containment") >= containment - 1e-9)
