@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridledger.llm import decontamination, fingerprints, mixing, near_duplicates, page_text
+from gridledger.llm import byte_pairs, decontamination, fingerprints, mixing, near_duplicates, page_text
 from gridledger.llm import personal_data, quality, secret_scan, token_files, toxicity
 from gridledger.sinks.workspace import run_folder
 
 WORD_VOCABULARY = "word_bpe_49k.json"
+BYTE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -82,3 +83,7 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     return page_text.extract_pages(read(spark, folder, "pages"))
+
+
+def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    return byte_pairs.round_trip_digest(read(spark, folder, "documents"), token_files.vocabulary_path(BYTE_VOCABULARY))
