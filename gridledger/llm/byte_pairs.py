@@ -15,6 +15,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 from pyspark import TaskContext
@@ -30,6 +31,8 @@ BLOCK_WORDS = 6_000_000
 # Longer texts are split bit by bit, so that their words are never held all at once.
 LONG_TEXT = 1_000_000
 ROWS_AT_ONCE = 50_000
+# Encoded words that a task gathers before it sends them home.
+SENT_AT_ONCE = 300_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -106,7 +109,11 @@ def unpack(data: bytes) -> pa.RecordBatch:
 
 
 def word_blocks(documents: DataFrame) -> DataFrame:
-    """``block, documents, words``: documents as numbers of words, and the words in the order of their numbers."""
+    """``block, documents, places, words``: documents as numbers of words, and the words in the order of their numbers.
+
+    A block's most frequent words have the lowest numbers, and words of equal
+    frequency are in order, so that both take little room.
+    """
     newer = newer_signs()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,10 +122,15 @@ def word_blocks(documents: DataFrame) -> DataFrame:
         ids, texts, numbers, size, key = [], [], WordNumbers(), 0, None
 
         def close() -> pa.RecordBatch:
-            ends = np.cumsum([0, *map(len, texts)])
-            lists = pa.LargeListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(texts)))
-            data = [pack(doc_id=pa.array(ids, key), words=lists), pack(word=pa.array(list(numbers), pa.string()))]
-            return pa.RecordBatch.from_arrays([pa.array([block]), *(pa.array([d], pa.binary()) for d in data)], ["block", "documents", "words"])
+            asked, words = np.concatenate(texts), pa.array(list(numbers), pa.string())
+            counted = pa.record_batch([np.bincount(asked, minlength=len(words)), words], ["count", "word"])
+            order = pc.sort_indices(counted, [("count", "descending"), ("word", "ascending")])
+            number = np.empty(len(words), dtype=np.uint32)
+            number[order] = np.arange(len(words))
+            # All first bytes, then all second ones and so on: most of the higher ones are zero.
+            places = number[asked].view(np.uint8).reshape(-1, 4).T.ravel()
+            data = [pack(doc_id=pa.array(ids, key), size=pa.array(map(len, texts), pa.int64())), pack(byte=pa.array(places)), pack(word=words.take(order))]
+            return pa.RecordBatch.from_arrays([pa.array([block]), *(pa.array([d], pa.binary()) for d in data)], ["block", "documents", "places", "words"])
 
         for batch in batches:
             key = batch.column(0).type
@@ -133,7 +145,7 @@ def word_blocks(documents: DataFrame) -> DataFrame:
         if ids:
             yield close()
 
-    return documents.select("doc_id", "text").mapInArrow(run, "block long, documents binary, words binary")
+    return documents.select("doc_id", "text").mapInArrow(run, "block long, documents binary, places binary, words binary")
 
 
 def _explode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,9 +159,22 @@ def _explode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _encode_words(vocabulary: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def send(parts: list[tuple[np.ndarray, np.ndarray, pa.ListArray]]) -> pa.RecordBatch:
+        """One row for each block: the numbers of its words, how many ids each has, and the ids."""
+        home, number = (np.concatenate([p[i] for p in parts]) for i in (0, 1))
+        order = np.argsort(home, kind="stable")
+        ids = pa.concat_arrays([p[2] for p in parts]).take(pa.array(order))
+        starts = np.flatnonzero(np.diff(home[order], prepend=-1))
+        ends = pa.array([*starts, len(home)], pa.int32())
+        lists = [
+            pa.ListArray.from_arrays(ends, pa.array(number[order])), pa.ListArray.from_arrays(ends, ids.value_lengths()),
+            pa.ListArray.from_arrays(ids.offsets.take(ends), ids.flatten()),
+        ]
+        return pa.RecordBatch.from_arrays([pa.array(home[order][starts]), *lists], ["home", "numbers", "sizes", "ids"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = byte_pair_encoder(read_ranks(vocabulary)).encode_ordinary
-        last, its_ids = None, []
+        last, its_ids, parts = None, [], []
         for batch in batches:
             # Equal words follow each other, if need be from one batch to the next.
             words = batch.column("word").dictionary_encode()
@@ -157,23 +182,28 @@ def _encode_words(vocabulary: str) -> Callable[[Iterator[pa.RecordBatch]], Itera
             ids = [its_ids if word == last else encode(word) for word in distinct]
             if distinct:
                 last, its_ids = distinct[-1], ids[-1]
-            ids = pa.array(ids, pa.list_(pa.int32())).take(words.indices)
-            yield pa.RecordBatch.from_arrays([batch.column("home"), batch.column("number"), ids], ["home", "number", "ids"])
+                ids = pa.array(ids, pa.list_(pa.int32())).take(words.indices)
+                parts.append((batch.column("home").to_numpy(), batch.column("number").to_numpy(), ids))
+            if sum(len(p[0]) for p in parts) >= SENT_AT_ONCE:
+                yield send(parts)
+                parts = []
+        if parts:
+            yield send(parts)
 
     return run
 
 
 def _place_ids(blocks: pa.Table, encoded: pa.Table) -> pa.Table:
     """The documents of one block with every word replaced by its ids."""
-    ids = encoded.sort_by("number")["ids"].combine_chunks()
-    documents = unpack(blocks["documents"][0].as_py())
-    places = documents.column("words")
-    if len(ids) == 0:
-        empty = pa.array([[]] * len(places), pa.list_(pa.int32()))
-        return pa.table({"doc_id": documents.column("doc_id"), "ids": empty})
-    placed = ids.take(places.flatten())
-    ends = placed.offsets.take(places.offsets)
-    return pa.table({"doc_id": documents.column("doc_id"), "ids": pa.ListArray.from_arrays(ends, placed.flatten())})
+    documents, places = (unpack(blocks[c][0].as_py()) for c in ("documents", "places"))
+    words = places.column("byte").to_numpy().reshape(4, -1).T.copy().view(np.uint32).ravel()
+    numbers, sizes, ids = (
+        pa.concat_arrays([part.flatten() for part in encoded[c].chunks] or [pa.array([], pa.int32())]) for c in ("numbers", "sizes", "ids")
+    )
+    ends = pa.array(np.cumsum([0, *sizes.to_numpy()]), pa.int32())
+    placed = pa.ListArray.from_arrays(ends, ids).take(pc.sort_indices(numbers)).take(pa.array(words))
+    bounds = pa.array(np.cumsum([0, *documents.column("size").to_numpy()]))
+    return pa.table({"doc_id": documents.column("doc_id"), "ids": pa.ListArray.from_arrays(placed.offsets.take(bounds), placed.flatten())})
 
 
 def encode_documents(documents: DataFrame, vocabulary: str) -> DataFrame:
@@ -189,7 +219,7 @@ def encode_documents(documents: DataFrame, vocabulary: str) -> DataFrame:
     blocks = word_blocks(documents).repartition(parts, "block")
     words = blocks.mapInArrow(_explode_words, "home long, number int, word string")
     encoded = words.repartition("word").sortWithinPartitions("word").mapInArrow(
-        _encode_words(vocabulary), "home long, number int, ids array<int>"
+        _encode_words(vocabulary), "home long, numbers array<int>, sizes array<int>, ids array<int>"
     )
     key = documents.schema["doc_id"].dataType.simpleString()
     return blocks.groupBy("block").cogroup(encoded.groupBy("home")).applyInArrow(_place_ids, f"doc_id {key}, ids array<int>")
