@@ -1,9 +1,9 @@
 """Byte-level byte-pair encoding of whole corpora, and back.
 
 Texts are split into words, and each distinct word of the corpus is encoded
-only once: words travel to the task that encodes them, from every block of
-documents that holds them, and their ids travel back to be put in the places of
-the words. A frequent word is one row a block, however often it occurs.
+only once: every block of documents sends its distinct words to the shards that
+encode them, and their ids come back to be put in the places of the words. A
+frequent word is sent once a block, however often it occurs.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from functools import lru_cache
 from itertools import groupby
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
@@ -27,12 +28,9 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?{L}+| ?{N}+| ?{O}+|\s+(?!\S)|\s+"
 LETTERS, DIGITS, OTHERS = r"\p{L}", r"\p{N}", r"[^\s\p{L}\p{N}]"
 
 # A block of documents is closed at this many words; a longer document is a block of its own.
-BLOCK_WORDS = 6_000_000
+BLOCK_WORDS = 3_000_000
 # Longer texts are split bit by bit, so that their words are never held all at once.
 LONG_TEXT = 1_000_000
-ROWS_AT_ONCE = 50_000
-# Encoded words that a task gathers before it sends them home.
-SENT_AT_ONCE = 300_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -148,62 +146,68 @@ def word_blocks(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(run, "block long, documents binary, places binary, words binary")
 
 
-def _explode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for block, data in zip(batch.column("block").to_pylist(), batch.column("words")):
-            words = unpack(data.as_py()).column("word")
-            for start in range(0, len(words), ROWS_AT_ONCE):
-                part = words.slice(start, ROWS_AT_ONCE)
-                number = np.arange(start, start + len(part), dtype=np.int32)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(part), block)), pa.array(number), part], ["home", "number", "word"])
+class WordIds(dict):
+    """Encodes each word when it is first asked for."""
 
+    def __init__(self, vocabulary: str) -> None:
+        self.encode = byte_pair_encoder(read_ranks(vocabulary)).encode_ordinary
+
+    def __missing__(self, word: str) -> list[int]:
+        self[word] = ids = self.encode(word)
+        return ids
+
+
+def shard_order(words: pa.Array, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shard that encodes each word, and the words' places when ordered by shard."""
+    shard = pd.util.hash_array(words.to_numpy(zero_copy_only=False), categorize=False) % np.uint64(shards)
+    return shard, np.argsort(shard, kind="stable")
 
-def _encode_words(vocabulary: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def send(parts: list[tuple[np.ndarray, np.ndarray, pa.ListArray]]) -> pa.RecordBatch:
-        """One row for each block: the numbers of its words, how many ids each has, and the ids."""
-        home, number = (np.concatenate([p[i] for p in parts]) for i in (0, 1))
-        order = np.argsort(home, kind="stable")
-        ids = pa.concat_arrays([p[2] for p in parts]).take(pa.array(order))
-        starts = np.flatnonzero(np.diff(home[order], prepend=-1))
-        ends = pa.array([*starts, len(home)], pa.int32())
-        lists = [
-            pa.ListArray.from_arrays(ends, pa.array(number[order])), pa.ListArray.from_arrays(ends, ids.value_lengths()),
-            pa.ListArray.from_arrays(ids.offsets.take(ends), ids.flatten()),
-        ]
-        return pa.RecordBatch.from_arrays([pa.array(home[order][starts]), *lists], ["home", "numbers", "sizes", "ids"])
 
+def _send_words(shards: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = byte_pair_encoder(read_ranks(vocabulary)).encode_ordinary
-        last, its_ids, parts = None, [], []
         for batch in batches:
-            # Equal words follow each other, if need be from one batch to the next.
-            words = batch.column("word").dictionary_encode()
-            distinct = words.dictionary.to_pylist()
-            ids = [its_ids if word == last else encode(word) for word in distinct]
-            if distinct:
-                last, its_ids = distinct[-1], ids[-1]
-                ids = pa.array(ids, pa.list_(pa.int32())).take(words.indices)
-                parts.append((batch.column("home").to_numpy(), batch.column("number").to_numpy(), ids))
-            if sum(len(p[0]) for p in parts) >= SENT_AT_ONCE:
-                yield send(parts)
-                parts = []
-        if parts:
-            yield send(parts)
+            for block, data in zip(batch.column("block").to_pylist(), batch.column("words")):
+                words = unpack(data.as_py()).column("word")
+                shard, order = shard_order(words, shards)
+                found, starts = np.unique(shard[order], return_index=True)
+                parts = [pack(word=words.take(pa.array(part))) for part in np.split(order, starts[1:])] if len(words) else []
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([block] * len(parts), pa.int64()), pa.array(found.astype(np.int32)), pa.array(parts, pa.binary())], ["home", "shard", "words"]
+                )
 
     return run
 
 
-def _place_ids(blocks: pa.Table, encoded: pa.Table) -> pa.Table:
-    """The documents of one block with every word replaced by its ids."""
-    documents, places = (unpack(blocks[c][0].as_py()) for c in ("documents", "places"))
-    words = places.column("byte").to_numpy().reshape(4, -1).T.copy().view(np.uint32).ravel()
-    numbers, sizes, ids = (
-        pa.concat_arrays([part.flatten() for part in encoded[c].chunks] or [pa.array([], pa.int32())]) for c in ("numbers", "sizes", "ids")
-    )
-    ends = pa.array(np.cumsum([0, *sizes.to_numpy()]), pa.int32())
-    placed = pa.ListArray.from_arrays(ends, ids).take(pc.sort_indices(numbers)).take(pa.array(words))
-    bounds = pa.array(np.cumsum([0, *documents.column("size").to_numpy()]))
-    return pa.table({"doc_id": documents.column("doc_id"), "ids": pa.ListArray.from_arrays(placed.offsets.take(bounds), placed.flatten())})
+def _encode_words(vocabulary: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, current = WordIds(vocabulary), None
+        for batch in batches:
+            sent = []
+            for shard, words in zip(batch.column("shard").to_pylist(), batch.column("words")):
+                if shard != current:
+                    current = shard
+                    known.clear()
+                ids = [known[word] for word in unpack(words.as_py()).column("word").to_pylist()]
+                sent.append(pack(ids=pa.array(ids, pa.list_(pa.int32()))))
+            yield pa.RecordBatch.from_arrays([batch.column("home"), batch.column("shard"), pa.array(sent, pa.binary())], ["home", "shard", "ids"])
+
+    return run
+
+
+def _place_ids(shards: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    def run(blocks: pa.Table, encoded: pa.Table) -> pa.Table:
+        """The documents of one block with every word replaced by its ids."""
+        documents, places, words = (unpack(blocks[c][0].as_py()) for c in ("documents", "places", "words"))
+        numbers = places.column("byte").to_numpy().reshape(4, -1).T.copy().view(np.uint32).ravel()
+        _, order = shard_order(words.column("word"), shards)
+        place = np.empty(len(order), dtype=np.int32)
+        place[order] = np.arange(len(order))
+        parts = [unpack(data.as_py()).column("ids") for data in encoded.sort_by("shard")["ids"]]
+        placed = pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *parts]).take(pa.array(place[numbers]))
+        bounds = pa.array(np.cumsum([0, *documents.column("size").to_numpy()]))
+        return pa.table({"doc_id": documents.column("doc_id"), "ids": pa.ListArray.from_arrays(placed.offsets.take(bounds), placed.flatten())})
+
+    return run
 
 
 def encode_documents(documents: DataFrame, vocabulary: str) -> DataFrame:
@@ -213,16 +217,15 @@ def encode_documents(documents: DataFrame, vocabulary: str) -> DataFrame:
     special tokens. NULL and empty texts have none. Repeated rows and rows
     without an id come back as they are.
     """
-    spark = documents.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shards = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Both uses read all columns, so that the blocks are built and shuffled only once.
-    blocks = word_blocks(documents).repartition(parts, "block")
-    words = blocks.mapInArrow(_explode_words, "home long, number int, word string")
-    encoded = words.repartition("word").sortWithinPartitions("word").mapInArrow(
-        _encode_words(vocabulary), "home long, numbers array<int>, sizes array<int>, ids array<int>"
+    blocks = word_blocks(documents).repartition(shards, "block")
+    words = blocks.mapInArrow(_send_words(shards), "home long, shard int, words binary")
+    encoded = words.repartition(shards, "shard").sortWithinPartitions("shard").mapInArrow(
+        _encode_words(vocabulary), "home long, shard int, ids binary"
     )
     key = documents.schema["doc_id"].dataType.simpleString()
-    return blocks.groupBy("block").cogroup(encoded.groupBy("home")).applyInArrow(_place_ids, f"doc_id {key}, ids array<int>")
+    return blocks.groupBy("block").cogroup(encoded.groupBy("home")).applyInArrow(_place_ids(shards), f"doc_id {key}, ids array<int>")
 
 
 def _joined(table: pa.Array, ids: pa.ListArray) -> Iterator[bytes]:
