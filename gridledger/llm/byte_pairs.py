@@ -28,9 +28,10 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?{L}+| ?{N}+| ?{O}+|\s+(?!\S)|\s+"
 LETTERS, DIGITS, OTHERS = r"\p{L}", r"\p{N}", r"[^\s\p{L}\p{N}]"
 
 # A block of documents is closed at this many words; a longer document is a block of its own.
-BLOCK_WORDS = 3_000_000
+BLOCK_WORDS = 2_000_000
 # Longer texts are split bit by bit, so that their words are never held all at once.
 LONG_TEXT = 1_000_000
+DECODED_AT_ONCE = 500
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -228,16 +229,13 @@ def encode_documents(documents: DataFrame, vocabulary: str) -> DataFrame:
     return blocks.groupBy("block").cogroup(encoded.groupBy("home")).applyInArrow(_place_ids(shards), f"doc_id {key}, ids array<int>")
 
 
-def _joined(table: pa.Array, ids: pa.ListArray) -> Iterator[bytes]:
-    """For each list of ids, their entries of ``table`` (byte strings) in one piece."""
-    for start in range(0, len(ids), 1_000):
-        part = ids.slice(start, 1_000)
-        found = table.take(part.flatten())
-        ends = np.frombuffer(found.buffers()[1], dtype=np.int64)[found.offset : found.offset + len(found) + 1]
-        data = memoryview(found.buffers()[2] or b"")
-        bounds = ends[np.cumsum([0, *part.value_lengths().fill_null(0).to_pylist()])]
-        for a, b in zip(bounds, bounds[1:]):
-            yield bytes(data[a:b])
+def join_tokens(table: pa.Array, ids: pa.ListArray) -> pa.Array:
+    """For each list of ids, their byte strings from ``table`` in one piece."""
+    found = table.take(ids.flatten())
+    ends = np.frombuffer(found.buffers()[1], dtype=np.int64)[: len(found) + 1]
+    bounds = ends[np.cumsum([0, *ids.value_lengths().to_pylist()])]
+    data = memoryview(found.buffers()[2] or b"")
+    return pa.array([bytes(data[a:b]) for a, b in zip(bounds, bounds[1:])], pa.binary())
 
 
 def token_bytes(vocabulary: str) -> pa.Array:
@@ -255,8 +253,9 @@ def decode_documents(encoded: DataFrame, vocabulary: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = token_bytes(vocabulary)
         for batch in batches:
-            data = pa.array(_joined(table, batch.column(1)), pa.binary())
-            yield pa.RecordBatch.from_arrays([*batch.columns, data], ["doc_id", "ids", "data"])
+            for start in range(0, len(batch), DECODED_AT_ONCE):
+                part = batch.slice(start, DECODED_AT_ONCE)
+                yield pa.RecordBatch.from_arrays([*part.columns, join_tokens(table, part.column(1))], ["doc_id", "ids", "data"])
 
     key = encoded.schema["doc_id"].dataType.simpleString()
     return encoded.select("doc_id", "ids").mapInArrow(run, f"doc_id {key}, ids array<int>, data binary")
