@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 
 from gridledger.functions.expressions import (
     calendar_day,
-    exact,
     exact_sum,
     label_in,
     live_filter,
@@ -419,8 +418,8 @@ def company_collections_by_period(
     is_paid = F.col("_is_paid").isNotNull()
 
     def amount(cond=None) -> F.Column:
-        value = exact("total") if cond is None else F.when(cond, exact("total"))
-        return F.coalesce(F.sum(value).cast("double"), F.lit(0.0))
+        value = F.col("total") if cond is None else F.when(cond, F.col("total"))
+        return F.coalesce(exact_sum(value), F.lit(0.0))
 
     return marked.groupBy("company_id", "period").agg(
         F.count(F.lit(1)).alias("facturas"),

@@ -39,10 +39,13 @@ def forecast_hourly_kwh(
     usable = consumptions.where(live_filter() & (F.col("kwh") > 0) & F.col("contract_id").isNotNull() & F.col("hour").isNotNull())
     past = usable.where(F.col("date") < start).select("id", "contract_id", "hour", "kwh")
     rough = past.groupBy("contract_id").agg(_median("kwh").alias("rough"))
-    profile = spread_join(past, rough, ["contract_id"], ["id"]).groupBy("hour").agg(_median(F.col("kwh") / F.col("rough")).alias("share"))
+    relative = spread_join(past.where(F.col("hour").between(0, 23)), rough, ["contract_id"], ["id"])
+    # At most 24 rows, so every task may hold them.
+    profile = F.broadcast(relative.groupBy("hour").agg(_median(F.col("kwh") / F.col("rough")).alias("share")))
+    share = F.coalesce("share", F.lit(1.0))
     levels = (
-        past.join(profile, "hour").groupBy("contract_id")
-        .agg(_median(F.col("kwh") / F.col("share")).alias("level"), F.count("*").alias("readings"))
+        past.join(profile, "hour", "left").groupBy("contract_id")
+        .agg(_median(F.col("kwh") / share).alias("level"), F.count("*").alias("readings"))
         .where(F.col("readings") >= least_readings).select("contract_id", "level")
     )
     asked = usable.where((F.col("date") >= start) & (F.col("date") < end)).select(
@@ -50,5 +53,5 @@ def forecast_hourly_kwh(
     )
     # An hour that was never read before takes the level itself.
     return spread_join(asked, levels, ["contract_id"], ["id"]).join(profile, "hour", "left").select(
-        "id", "contract_id", "fecha", "hour", "kwh", (F.col("level") * F.coalesce("share", F.lit(1.0))).alias("kwh_previsto")
+        "id", "contract_id", "fecha", "hour", "kwh", (F.col("level") * share).alias("kwh_previsto")
     )

@@ -19,8 +19,8 @@ case-folded. Accepted rows go to the table, the others to a quarantine.
 
 Scale notes: repeated keys are found with a grouped count (partial
 aggregation) joined back on the key, not with a window, so a key repeated on a
-large share of the rows does not have to fit in one task's window buffer;
-adaptive execution can split that key on the join.
+large share of the rows does not have to fit in one task's window buffer, and the
+join splits such a key over several tasks.
 """
 
 from __future__ import annotations

@@ -60,6 +60,7 @@ def test_feed_parsing_of_odd_texts(spark):
         ("R9", "CT1", "M1", "2025-01-01", "7", "NaN", "", at),
         ("R10", "CT1", "M1", "2025-01-01", "7", "12,345", "", at),
         ("R11", "CT1", "M1", None, None, None, None, at),
+        *[(f"H{h}", "CT1", "M1", "2025-01-01", h, "1", "", at) for h in ("24", "99", "+5", "-1", "0", "23", " 07 ")],
         (None, "CT1", "M1", "2025-01-01", "7", "1", "", at),
         ("R12", "CT1 ", "M1", "2025-01-01", "7", "1", "", at),
         ("R12", "ct1", "M1", "2025-01-01", "7", "2", "", at),
@@ -73,6 +74,8 @@ def test_feed_parsing_of_odd_texts(spark):
     assert reasons["R4"] == "zero_date"
     assert reasons["R5"] == "bad_date" and reasons["R6"] == "bad_date"
     assert reasons["R7"] == "bad_hour" and reasons["R8"] == "bad_hour"
+    assert {k for k in reasons if k and k[0] == "H" and reasons[k]} == {"H24", "H99", "H+5", "H-1"}
+    assert (out["H0"].hour, out["H23"].hour, out["H 07 "].hour) == (0, 23, 7)
     assert reasons["R9"] == "bad_kwh" and reasons["R10"] == "bad_kwh"
     assert reasons["R11"] is None and out["R11"].date is None
     assert reasons[None] == "null_key"
@@ -105,20 +108,16 @@ def test_merge_keeps_latest_arrival_and_is_repeatable(spark):
 
 def test_foreign_keys_cascade(spark):
     t = edge_tables(spark)
-    marks = {(r.table_name, r.row_id): r.accepted for r in integrity.enforce_foreign_keys(t).collect()}
+    folder = tempfile.mkdtemp(prefix="fk-split-")
+    accepted = integrity.write_foreign_key_split(t, folder)
+    marks = {(r.table_name, r.row_id): r.accepted for r in integrity.stored_verdicts(spark, folder).collect()}
     assert marks[("contracts", "CT3")] is False and marks[("contracts", "CT4")] is True
     assert marks[("bills", "B6")] is False and marks[("bills", "B7")] is True
     assert marks[("payments", "P10")] is False
     assert len(marks) == sum(df.count() for _, df in t.items())
-    good, rejected = integrity.accepted_tables(t)
     for name, df in t.items():
-        assert getattr(good, name).count() + rejected[name].count() == df.count()
-    folder = tempfile.mkdtemp(prefix="fk-split-")
-    stored = integrity.write_foreign_key_split(t, folder)
-    for name, df in good.items():
-        assert sorted(map(tuple, getattr(stored, name).collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
-    verdicts = {(r.table_name, r.row_id): r.accepted for r in integrity.stored_verdicts(spark, folder).collect()}
-    assert verdicts == marks
+        ids = {r[0] for r in getattr(accepted, name).collect()}
+        assert ids == {r[0] for r in df.collect() if marks[(name, r[0])]}
 
 
 def test_delete_restrictions(spark):

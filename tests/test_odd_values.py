@@ -5,8 +5,10 @@ import math
 from pyspark.sql import functions as F
 
 from gridledger.functions.expressions import exact_sum
-from gridledger.functions.joins import spread_join
+from gridledger.functions.joins import heavy_keys, spread_join
+from gridledger.operators.collections import company_collections_by_period
 from gridledger.sources.feed import parse_hour, parse_kwh, parse_reading_date
+from gridledger.sources.schema import BILLS, CONTRACTS, PAYMENTS
 
 
 def _total(spark, values):
@@ -41,4 +43,26 @@ def test_dominant_key_is_joined_by_several_tasks(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-    assert len(tasks) > 1 and max(r["count"] for r in tasks) < 4000
+    assert len(tasks) > 3 and max(r["count"] for r in tasks) < 3000
+
+
+def test_only_heavy_keys_are_split_and_by_their_size(spark):
+    rows = spark.range(10_000).select(F.when(F.col("id") < 6000, 1).when(F.col("id") < 8000, 2).otherwise(F.col("id")).alias("key"))
+    parts = {r["key"]: r["_join_parts"] for r in heavy_keys(rows, ["key"], tasks=10).collect()}
+    assert parts == {1: 6, 2: 2}
+    assert heavy_keys(rows.limit(0), ["key"], tasks=10).count() == 0
+
+
+def test_rows_without_a_key_stay_in_a_left_join(spark):
+    rows = spark.createDataFrame([(None, i) for i in range(50)] + [(1, 50), (2, 51)], "key int, id int")
+    lookup = spark.createDataFrame([(1, "one"), (None, "nobody")], "key int, name string")
+    joined = spread_join(rows, lookup, ["key"], ["id"], "left").collect()
+    assert len(joined) == 52 and [r["id"] for r in joined if r["name"]] == [50]
+
+
+def test_paid_amounts_show_values_without_an_exact_form(spark):
+    bills = spark.createDataFrame([("B1", "C1", "2024-01", None, float("inf"), ""), ("B2", "C1", "2024-01", None, 1e23, "")], BILLS)
+    contracts = spark.createDataFrame([("C1", "E1", None, None, None)], CONTRACTS)
+    payments = spark.createDataFrame([("P1", "B2", None, None, None, "paid")], PAYMENTS)
+    row = company_collections_by_period(bills, contracts, payments).first()
+    assert (row["facturado"], row["monto_pagado"], row["monto_pendiente"]) == (float("inf"), 1e23, float("inf"))
