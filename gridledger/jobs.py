@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
-from gridledger.operators import anomalies, approximate, collections, consumption, contributions, forecast, quality, readings
+from gridledger.operators import anomalies, approximate, collections, consumption, contributions, forecast, metering, quality
+from gridledger.operators import readings, receivables, spans
 from gridledger.plans import dashboard, month_close, publishing, refresh
 from gridledger.sinks import catalog, storage
 from gridledger.sinks.workspace import run_folder
-from gridledger.sources import feed, ingest, integrity, references
+from gridledger.sources import feed, history, ingest, integrity, references
 from gridledger.sources.schema import CONSUMPTIONS, SCHEMAS
 from gridledger.sources.tables import Tables, read_feed, read_table, read_tables
 from gridledger.streaming import feed_streams
@@ -597,3 +598,58 @@ def deduplicate_readings(spark: SparkSession, folder: str) -> DataFrame:
     marked = readings.mark_repeated_readings(read_table(spark, folder, "consumptions"))
     marked.withColumn("stays", F.col("repite_a").isNull()).write.partitionBy("stays").parquet(path)
     return spark.read.schema(marked.schema).parquet(path).select(marked.columns)
+
+
+# Receivables and metering over time
+
+
+def time_to_payment(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return receivables.time_to_payment(t.bills, t.payments)
+
+
+def collection_subtotals(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return receivables.collection_subtotals(t.bills, t.payments, t.contracts)
+
+
+def contract_statements(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return receivables.contract_statements(t.bills, t.payments)
+
+
+def metering_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return metering.metering_gaps(read_table(spark, folder, "consumptions"))
+
+
+def consumption_level_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return metering.consumption_level_changes(read_table(spark, folder, "consumptions"))
+
+
+def approx_consumption_over_spans(spark: SparkSession, folder: str) -> DataFrame:
+    path = run_folder(spark, "approx_consumption_over_spans")
+    spans.save_month_summaries(read_table(spark, folder, "consumptions"), path)
+    return spans.consumption_over_spans(spark, path)
+
+
+def _saved_history(spark: SparkSession, folder: str, job: str) -> DataFrame:
+    """The history of the stored readings with the feed added, read back."""
+    root = run_folder(spark, job)
+    loads = spark.read.parquet(f"{folder.rstrip('/')}/reading_loads.parquet")
+    history.start_history(read_table(spark, folder, "consumptions"), loads, f"{root}/versions")
+    history.add_feed(spark, f"{root}/versions", read_feed(spark, folder), f"{root}/quarantine")
+    return history.read_history(spark, f"{root}/versions")
+
+
+def reading_history(spark: SparkSession, folder: str) -> DataFrame:
+    return _saved_history(spark, folder, "reading_history")
+
+
+def rebilling_after_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    return readings.rebilling_after_corrections(read_table(spark, folder, "bills"), _saved_history(spark, folder, "rebilling"))
+
+
+def write_readings_by_contract_and_day(spark: SparkSession, folder: str) -> DataFrame:
+    path = run_folder(spark, "readings_by_contract_and_day")
+    storage.write_readings_by_contract_and_day(read_table(spark, folder, "consumptions"), path)
+    return storage.read_readings_by_contract_and_day(spark, path)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridledger.functions.expressions import calendar_day, exact_sum, live_filter
+from gridledger.sources.history import READING_HISTORY_SQL
 
 BILLED_DAYS = 30
 
@@ -119,3 +120,56 @@ SELECT id, contract_id, meter_id, date, hour, kwh,
     NULLIF(MAX(id) OVER (PARTITION BY contract_id, date::DATE, hour, meter_id), id) END AS repite_a
 FROM consumptions WHERE deleted_at = ''
 """
+
+
+def rebilling_after_corrections(bills: DataFrame, history: DataFrame, days: int = BILLED_DAYS) -> DataFrame:
+    """Bills whose metered energy has changed since they were billed, and what each should be adjusted by.
+
+    ``history`` holds the readings' versions with the time each was valid. A
+    live version adds its kWh when it becomes known and takes it away when the
+    next one does. As a bill counts what was known at the end of the day after
+    its cutoff, these changes are summed per contract, reading day and day of
+    becoming known first; bills meet the sums on periods as long as the window.
+    """
+    def period(day: Column) -> Column:
+        return F.floor(day / F.lit(days + 1))
+
+    # Versions known since ever count from before any bill.
+    always = F.lit("0001-01-01").cast("date")
+    live = history.where(live_filter() & F.col("contract_id").isNotNull() & F.col("date").isNotNull() & F.col("kwh").isNotNull())
+    begin = live.select("contract_id", "date", F.coalesce(calendar_day("valido_desde"), always).alias("_known"), "kwh")
+    end = live.where(F.col("valido_hasta").isNotNull()).select("contract_id", "date", calendar_day("valido_hasta"), 0 - F.col("kwh"))
+    changes = (
+        begin.union(end).groupBy("contract_id", F.unix_date(calendar_day("date")).alias("_day"), "_known").agg(exact_sum("kwh").alias("_kwh"))
+        .withColumn("_period", period(F.col("_day")))
+    )
+    cutoff = F.unix_date(calendar_day("cuttoff_date"))
+    windows = bills.where(F.col("contract_id").isNotNull() & F.col("cuttoff_date").isNotNull()).select(
+        "id", "contract_id", cutoff.alias("_end"), F.explode(F.array_distinct(F.array(period(cutoff - days), period(cutoff)))).alias("_period")
+    )
+    in_time = F.unix_date("_known") <= F.col("_end") + 1
+    energy = (
+        windows.join(changes, ["contract_id", "_period"]).where(F.col("_day").between(F.col("_end") - days, F.col("_end")))
+        .groupBy("id").agg(
+            F.coalesce(exact_sum(F.when(in_time, F.col("_kwh"))), F.lit(0.0)).alias("kwh_facturado"), exact_sum("_kwh").alias("kwh_actual")
+        ).where("kwh_facturado <> kwh_actual")
+    )
+    return bills.select("id", "contract_id", "period", "total").join(energy, "id").select(
+        F.col("id").alias("bill_id"), "contract_id", "period", "total", "kwh_facturado", "kwh_actual",
+        (F.try_divide(F.col("total") * F.col("kwh_actual"), F.col("kwh_facturado")) - F.col("total")).alias("ajuste"),
+    )
+
+
+REBILLING_AFTER_CORRECTIONS_SQL = f"""
+WITH h AS (SELECT *, CAST(date AS DATE) AS d, CAST(kwh AS DECIMAL(28,6)) AS k FROM ({READING_HISTORY_SQL}) x WHERE deleted_at = ''),
+e AS (
+  SELECT b.id, b.contract_id, b.period, b.total,
+    coalesce(CAST(SUM(k) FILTER (coalesce(valido_desde < c + 2, true) AND coalesce(valido_hasta >= c + 2, true)) AS DOUBLE), 0) AS kwh_facturado,
+    coalesce(CAST(SUM(k) FILTER (valido_hasta IS NULL) AS DOUBLE), 0) AS kwh_actual
+  FROM (SELECT *, CAST(cuttoff_date AS DATE) AS c FROM bills) b JOIN h ON h.contract_id = b.contract_id AND h.d BETWEEN c - 30 AND c
+  GROUP BY ALL
+)
+SELECT id AS bill_id, contract_id, period, total, kwh_facturado, kwh_actual,
+       CASE WHEN kwh_facturado <> 0 THEN total * kwh_actual / kwh_facturado - total END AS ajuste
+FROM e WHERE kwh_facturado <> kwh_actual
+"""

@@ -2,15 +2,20 @@
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 from table_diff import frame_diff
 
 from gridledger import jobs
 from gridledger.operators import readings
+from gridledger.sources import history
+from gridledger.sources.integrity import merge_meter_feed
 
 REPORTS = {
     jobs.late_loaded_readings: readings.LATE_LOADED_READINGS_SQL,
     jobs.billed_vs_metered: readings.BILLED_VS_METERED_SQL,
     jobs.deduplicate_readings: readings.DEDUPLICATE_READINGS_SQL,
+    jobs.reading_history: history.READING_HISTORY_SQL,
+    jobs.rebilling_after_corrections: readings.REBILLING_AFTER_CORRECTIONS_SQL,
 }
 
 
@@ -18,7 +23,41 @@ REPORTS = {
 @pytest.mark.parametrize("job", REPORTS, ids=lambda j: j.__name__)
 def test_report_matches_its_sql(spark, data_dir, job, size):
     duck = duckdb.connect()
-    for table in ("bills", "consumptions", "reading_loads"):
+    for table in ("bills", "consumptions", "reading_loads", "meter_feed"):
         duck.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{data_dir}/{size}/{table}.parquet')")
     problem = frame_diff(job(spark, f"{data_dir}/{size}").toPandas(), duck.execute(REPORTS[job]).df())
     assert not problem, problem
+
+
+def test_history_is_kept_when_a_feed_comes_again(spark, data_dir, tmp_path):
+    folder, path = f"{data_dir}/sf0.001", str(tmp_path / "versions")
+    stored, feed = jobs.read_table(spark, folder, "consumptions"), jobs.read_feed(spark, folder)
+    history.start_history(stored, spark.read.parquet(f"{folder}/reading_loads.parquet"), path)
+    seen = []
+    for _ in range(2):
+        history.add_feed(spark, path, feed, str(tmp_path / "rejected"))
+        seen.append(sorted(map(str, history.read_history(spark, path).collect())))
+        assert spark.read.parquet(path).count() < stored.count() + feed.count() + 1
+    assert seen[0] == seen[1]
+    versions = history.read_history(spark, path)
+    latest = versions.where("valido_hasta IS NULL").select("id", "kwh", "deleted_at")
+    merged = merge_meter_feed(stored, feed).select("id", "kwh", "deleted_at")
+    assert sorted(map(str, latest.collect())) == sorted(map(str, merged.collect()))
+    for moment in ("2024-12-15 12:00:00", "2025-01-10 00:00:00"):
+        known = history.known_at(versions, moment)
+        assert 0 < known.count() == known.select("id").distinct().count() < latest.count()
+
+
+def test_contract_and_day_filters_skip_most_files(spark, data_dir):
+    table = jobs.write_readings_by_contract_and_day(spark, f"{data_dir}/sf0.01")
+    stored = jobs.read_table(spark, f"{data_dir}/sf0.01", "consumptions")
+    assert table.count() == stored.count() and stored.exceptAll(table.drop("archivo")).count() == 0
+    table = table.withColumn("day", F.to_date("date"))
+    files = table.groupBy("archivo").agg(
+        F.count("*").alias("n"), F.min("contract_id"), F.max("contract_id"), F.min("day"), F.max("day")
+    ).collect()
+    assert len(files) <= 64 and max(f["n"] for f in files) <= 2 * stored.count() / 64
+    for place, column in ((2, "contract_id"), (4, "day")):
+        values = [r[0] for r in table.select(column).distinct().where(F.col(column).isNotNull()).collect()]
+        read = sum(f[place] is not None and f[place] <= v <= f[place + 1] for f in files for v in values)
+        assert read / len(values) <= 24
