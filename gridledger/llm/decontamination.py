@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridledger.sinks.workspace import checkpoint_root
+
 WORDS_PER_SHINGLE = 5
 CONTAINMENT = 0.8
 # Signature rows up to this number (24 bytes each) are sent to every executor.
@@ -63,12 +65,13 @@ def contained_items(
 
     The documents' shingles are first matched with the items' short MinHash
     signatures; only documents with enough matches are compared with all of an
-    item's shingles. Signatures are broadcast when they are counted to be few
-    and joined by hash otherwise. An item shorter than a shingle is a
+    item's shingles. Signatures, and the ids of those documents, are broadcast
+    when they are counted to be few and joined by hash otherwise. An item shorter than a shingle is a
     single one of its own length, which is then looked for as well. Texts
     without words hold nothing and are held by nothing. Repeated rows give one
     result; rows without an id are not reported.
     """
+    checkpoint_root(documents.sparkSession)
     count = F.size(words_of(F.col("text")))
     short = benchmark.where(F.col("item_id").isNotNull() & count.between(1, words_per_shingle - 1)).select(count.alias("words")).distinct()
     lengths = (words_per_shingle, *sorted(r["words"] for r in short.collect()))
@@ -84,8 +87,11 @@ def contained_items(
         hashes.join(F.broadcast(signatures) if few else signatures, "hash")
         .groupBy("doc_id", "item_id", "needed").agg(F.count_distinct("hash").alias("found"))
         .where("found >= needed").select("doc_id", "item_id")
-    )
-    compared = candidates.join(items, "item_id").join(texts, "doc_id")
+    ).checkpoint()
+    # Few candidates are sent to where the texts are, so that only their texts move.
+    named = candidates.select("doc_id").distinct()
+    asked = texts.join(F.broadcast(named) if named.count() <= most_broadcast_rows else named, "doc_id", "left_semi")
+    compared = candidates.join(items, "item_id").join(asked, "doc_id")
     shared = F.size(F.array_intersect("hashes", shingle_hashes(F.col("text"), *lengths)))
     return (
         compared.select("doc_id", "item_id", (shared / F.col("size")).alias("containment"))
@@ -94,7 +100,14 @@ def contained_items(
     )
 
 
-def without_benchmark_items(documents: DataFrame, benchmark: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
-    """The documents that hold no benchmark item; columns and other rows stay as they are."""
-    found = contained_items(documents, benchmark, containment).select("doc_id").distinct()
+def without_benchmark_items(
+    documents: DataFrame, benchmark: DataFrame, containment: float = CONTAINMENT, least_words: int = WORDS_PER_SHINGLE
+) -> DataFrame:
+    """The documents that hold no benchmark item; columns and other rows stay as they are.
+
+    Items of fewer than ``least_words`` words remove nothing: an answer such as a
+    city's name stands in many documents that have never seen the benchmark.
+    """
+    telling = benchmark.where(F.size(words_of(F.col("text"))) >= least_words)
+    found = contained_items(documents, telling, containment).select("doc_id").distinct()
     return documents.join(found, documents["doc_id"] == found["doc_id"], "left_anti")

@@ -23,6 +23,8 @@ COUNTED_AT_ONCE = 65_536
 # Buckets up to this many fingerprints are compared inside one task; larger
 # ones are linked through shared points instead (see ``_links_by_shared_points``).
 LARGEST_COMPARED = 20_000
+# Blocks are chosen so that buckets of unrelated fingerprints hold no more than this on average.
+USUAL_BUCKET = 100
 
 
 def shingle_fingerprint(text: str | None, words_per_shingle: int = 4) -> int:
@@ -82,6 +84,14 @@ def block_masks(blocks: int, differing: int) -> list[int]:
     return masks
 
 
+def blocks_for(count: int, distance: int) -> int:
+    """Into how many blocks to cut ``count`` fingerprints: at least two more than ``distance``, more for larger tables."""
+    blocks = distance + 2
+    while blocks < BITS and count / 2 ** (BITS * (blocks - distance) // blocks) > USUAL_BUCKET:
+        blocks += 1
+    return blocks
+
+
 def _spanning_links(distance: int):
     """A column function: fingerprints of one bucket to links that connect all its close pairs."""
 
@@ -138,13 +148,13 @@ def close_links(
     """Links ``(a, b)`` that connect all fingerprints within ``distance`` bits.
 
     ``fingerprints`` holds each value once. The bits are cut into ``blocks``
-    (two more than ``distance`` by default); close values agree on at least
+    (chosen by their number by default); close values agree on at least
     two whole blocks, so each value is filed under every choice of blocks and
     only values filed together are compared. Every link returned is within the
     distance, and all close pairs are connected through such links, without
     listing all pairs of a group.
     """
-    masks = block_masks(blocks or distance + 2, distance)
+    masks = block_masks(blocks or blocks_for(fingerprints.count(), distance), distance)
     filed = fingerprints.select(
         "fingerprint",
         F.posexplode(F.array([F.col("fingerprint").bitwiseAND(F.lit(m).cast("long")) for m in masks])).alias("choice", "block"),

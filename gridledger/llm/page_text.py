@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -30,7 +30,7 @@ BLOCKS = frozenset(
 )
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements whose text readers never see as text.
-HIDDEN = frozenset("head script style template noscript svg math iframe object canvas audio video select textarea button title".split())
+HIDDEN = frozenset("script style template noscript svg annotation annotation-xml iframe object canvas audio video select textarea button title".split())
 # Elements that never have content or an end tag.
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements and names that hold what surrounds an article.
@@ -51,12 +51,15 @@ OUTER_NAMES = re.compile(
 )
 AROUND_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert form menu".split())
 
+COMMENT_END = re.compile(r"--!?>")
 WORD = re.compile(r"\w+")
 SPACE = re.compile(r"\s+")
 
 # First pass: a block is text when it is long enough and reads like sentences.
 SHORT = 70
 LONG = 200
+# A page with a smaller share of stop words is in a language whose stop words are not listed.
+STOP_KNOWN = 0.05
 STOP_LOW = 0.15
 STOP_HIGH = 0.3
 MOST_LINKED = 0.4
@@ -105,6 +108,17 @@ class _Blocks(HTMLParser):
         self.blocks: list[Block] = []
         self.block: Block | None = None
 
+    def parse_comment(self, i: int, report: bool = True) -> int:
+        """Where the comment at ``i`` ends; one that never does takes the rest of the page."""
+        if self.rawdata.startswith((">", "->"), i + 4):
+            return self.rawdata.index(">", i) + 1
+        end = COMMENT_END.search(self.rawdata, i + 4)
+        return end.end() if end else len(self.rawdata)
+
+    def parse_starttag(self, i: int) -> int:
+        # A tag that nothing closes is not searched for attributes.
+        return super().parse_starttag(i) if self.rawdata.find(">", i) >= 0 else -1
+
     def _inside(self) -> Place:
         return self.open[-1][1] if self.open else Place()
 
@@ -177,8 +191,16 @@ class _Blocks(HTMLParser):
             self.block.linked += len(data.strip())
 
 
-def first_pass(block: Block) -> bool | None:
-    """True for text, False for surroundings, None when the block alone does not tell."""
+def stop_share(texts: Iterable[str]) -> float:
+    words = [w for text in texts for w in WORD.findall(text.lower())]
+    return sum(w in STOP_WORDS for w in words) / max(1, len(words))
+
+
+def first_pass(block: Block, known_language: bool) -> bool | None:
+    """True for text, False for surroundings, None when the block alone does not tell.
+
+    Where the language's stop words are not known, length and links decide.
+    """
     size, held = len(block.text), block.place.holder > 0
     if block.place.around:
         return False
@@ -186,8 +208,9 @@ def first_pass(block: Block) -> bool | None:
         return None if held and (block.heading or not block.place.doubtful) else False
     if size < SHORT or block.heading:
         return None
-    words = WORD.findall(block.text.lower())
-    stops = sum(w in STOP_WORDS for w in words) / max(1, len(words))
+    if not known_language:
+        return True
+    stops = stop_share([block.text])
     if stops >= STOP_HIGH or (stops >= STOP_LOW and size >= LONG):
         return True
     # Tables and lists of names read unlike sentences, but articles have them.
@@ -251,7 +274,12 @@ def main_text(html: str | None) -> str:
         block.text = SPACE.sub(" ", "".join(block.parts)).strip()
         if block.text:
             blocks.append(block)
-    labels = weigh_articles(blocks, [first_pass(b) for b in blocks])
+    known_language = stop_share(b.text for b in blocks if not b.place.around) >= STOP_KNOWN
+    labels = [first_pass(b, known_language) for b in blocks]
+    if True not in labels:
+        # Nothing reads like running text, so a short page's text is all that does not surround it.
+        return "\n\n".join(b.text for b in blocks if not (b.place.around or b.mostly_links))
+    labels = weigh_articles(blocks, labels)
     # Neighbours count within the same article, or outside of all.
     groups: dict[int, list[int]] = {}
     for i, block in enumerate(blocks):
@@ -266,8 +294,8 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     """``page_id, url, text, n_chars`` of every row: its main text, without what surrounds it.
 
     Character references are decoded and white space within a block becomes
-    one space. NULL or empty pages, and pages without an article, have an
-    empty text. Each page is handled alone, so nothing is shuffled.
+    one space. NULL and empty pages, and pages with nothing but surroundings,
+    have an empty text. Each page is handled alone, so nothing is shuffled.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -109,16 +109,21 @@ class AttentionModel:
         )
 
 
-def fit(documents: list[list[list[float]]], good: np.ndarray, steps: int = STEPS, seed: int = SEED) -> AttentionModel:
-    """Train on bags of passage measures and their labels with Adam; the same input gives the same model."""
+def fit(documents: list[np.ndarray], good: np.ndarray, steps: int = STEPS, seed: int = SEED) -> AttentionModel:
+    """Train on bags of passage measures and their labels with Adam; the same input gives the same model.
+
+    Without any bag the model knows nothing and scores every text 0.5.
+    """
     draw = np.random.default_rng(seed)
-    x = np.array([p for d in documents for p in d])
+    x = np.concatenate([np.empty((0, MEASURES)), *documents])
     starts = np.cumsum([0, *map(len, documents)])[:-1]
     shapes = dict(
         encode=(MEASURES, ENCODING), encode_0=(ENCODING,), content=(ENCODING, ENCODING), gate=(ENCODING, ENCODING),
         attend=(ENCODING,), score=(ENCODING,), score_0=(),
     )
     weights = {k: draw.normal(0, 0.3, s) if s and not k.endswith("_0") else np.zeros(s) for k, s in shapes.items()}
+    if not documents:
+        return AttentionModel(np.zeros(MEASURES), np.ones(MEASURES), {k: np.zeros(s) for k, s in shapes.items()})
     model = AttentionModel(x.mean(axis=0), x.std(axis=0) + 1e-3, weights)
     x = (x - model.mean) / model.spread
     slow, fast = ({k: np.zeros(s) for k, s in shapes.items()} for _ in range(2))
@@ -136,8 +141,8 @@ def learn_quality(documents: DataFrame, labels: DataFrame, most_labelled: int =
 
     Up to ``most_labelled`` labelled documents are used, chosen by the hash of
     their id; only their passage measures reach the driver. Labels other than
-    0 and 1 are ignored. With no labels at all there is nothing to learn, which
-    is an error.
+    0 and 1 are ignored. With no labels at all there is nothing to learn, and
+    every text scores 0.5.
     """
     checkpoint_root(documents.sparkSession)
     chosen = (
@@ -152,11 +157,12 @@ def learn_quality(documents: DataFrame, labels: DataFrame, most_labelled: int =
 
     # The sample's size is bounded by its limit, so it may be sent to every executor.
     labelled = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("order", "quality", "text")
-    rows = labelled.mapInArrow(run, "order long, quality int, passages array<array<double>>").toPandas()
-    if rows.empty:
-        raise ValueError("no labelled documents to learn from")
-    rows = rows.sort_values("order", kind="stable")
-    return fit([[list(p) for p in d] for d in rows["passages"]], rows["quality"].to_numpy(dtype=float))
+    rows = labelled.mapInArrow(run, "order long, quality int, passages array<array<double>>").toArrow().sort_by("order")
+    lists = rows["passages"].combine_chunks()
+    measures = lists.flatten().flatten().to_numpy(zero_copy_only=False).reshape(-1, MEASURES)
+    ends = np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False))
+    documents_measured = np.split(measures, ends[:-1]) if len(rows) else []
+    return fit(documents_measured, rows["quality"].to_numpy().astype(float))
 
 
 def quality(text: Column | str, model: AttentionModel) -> Column:

@@ -1,8 +1,8 @@
 """Toxicity by a weighted finite-state grammar over clauses.
 
-Small transducers read a clause's words from left to right: insults and
-threats put out a weight, targets, negations and reported speech change the
-state that decides through which channel the weight leaves. Insults and their
+Small transducers read a clause's words together, from left to right and once:
+insults and threats put out a weight; negations and reported speech change the
+mode, and targets the aim, that decide through which channel it leaves. Insults and their
 weights are learned from labelled documents, as is what each channel is worth.
 """
 
@@ -46,7 +46,18 @@ REPORTS = frozenset(
 CLAUSES = re.compile(r"[.!?;:|\n]+")
 WORDS = re.compile(r"[^\W\d_]+")
 STEM = 5
-NEGATED_WORDS = 3
+# Modes of reading: a negation holds for the next three words, reported speech until the clause ends.
+PLAIN, NEGATED_1, NEGATED_2, NEGATED_3, REPORTED = range(5)
+OTHER, NEGATION, REPORT = range(3)
+NEXT_MODE = {
+    PLAIN: (PLAIN, NEGATED_3, REPORTED),
+    NEGATED_1: (PLAIN, NEGATED_3, REPORTED),
+    NEGATED_2: (NEGATED_1, NEGATED_3, REPORTED),
+    NEGATED_3: (NEGATED_2, NEGATED_3, REPORTED),
+    REPORTED: (REPORTED, REPORTED, REPORTED),
+}
+SIGNALS = dict.fromkeys(NEGATIONS, NEGATION) | dict.fromkeys(REPORTS, REPORT)
+MODE_CHANNELS = {PLAIN: None, NEGATED_1: "negated", NEGATED_2: "negated", NEGATED_3: "negated", REPORTED: "reported"}
 SEED_WEIGHT = 1.0
 CHANNELS = ("plain", "targeted", "negated", "reported", "threat")
 FEATURES = len(CHANNELS) + 4
@@ -69,29 +80,33 @@ class Grammar:
 
 
 def read_clause(words: list[str], grammar: Grammar) -> dict[str, float] | None:
-    """What the composed transducers put out for one clause, by channel; None without insult or threat."""
-    out = None
+    """What the composed transducers put out for one clause, by channel; None without insult or threat.
+
+    Direct insults and all threats wait for the end of the clause, as a target
+    may still follow. A threat without one is none.
+    """
     known, stems = grammar.words, grammar.stems
-    for place, word in enumerate(words):
+    mode, aimed, found = PLAIN, False, False
+    insults, threats = dict.fromkeys((None, "negated", "reported"), 0.0), dict.fromkeys((None, "negated", "reported"), 0)
+    for word in words:
         weight = known.get(word)
         if weight is None and len(word) > STEM:
             weight = stems.get(word[:STEM])
-        threat = word in THREATS
-        if weight is None and not threat:
-            continue
-        if out is None:
-            out = dict.fromkeys(CHANNELS, 0.0)
-            targeted = not TARGETS.isdisjoint(words)
-        channel = None
-        if not REPORTS.isdisjoint(words[:place]):
-            channel = "reported"
-        elif not NEGATIONS.isdisjoint(words[max(0, place - NEGATED_WORDS) : place]):
-            channel = "negated"
-        if threat:
-            # A threat needs somebody it is aimed at.
-            out[channel or "threat"] += targeted
         if weight is not None:
-            out[channel or ("targeted" if targeted else "plain")] += weight
+            insults[MODE_CHANNELS[mode]] += weight
+            found = True
+        if word in THREATS:
+            threats[MODE_CHANNELS[mode]] += 1
+            found = True
+        aimed = aimed or word in TARGETS
+        mode = NEXT_MODE[mode][SIGNALS.get(word, OTHER)]
+    if not found:
+        return None
+    out = dict.fromkeys(CHANNELS, 0.0)
+    out["targeted" if aimed else "plain"] = insults[None]
+    out["threat"] = float(threats[None] * aimed)
+    for channel in ("negated", "reported"):
+        out[channel] = insults[channel] + threats[channel] * aimed
     return out
 
 
