@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 from gridledger.operators import anomalies, approximate, collections, consumption, contributions, forecast, metering, quality
-from gridledger.operators import readings, receivables, spans
+from gridledger.operators import load_profiles, readings, receivables, spans
 from gridledger.plans import dashboard, month_close, publishing, refresh
 from gridledger.sinks import catalog, storage
 from gridledger.sinks.workspace import run_folder
@@ -653,3 +653,7 @@ def write_readings_by_contract_and_day(spark: SparkSession, folder: str) -> Data
     path = run_folder(spark, "readings_by_contract_and_day")
     storage.write_readings_by_contract_and_day(read_table(spark, folder, "consumptions"), path)
     return storage.read_readings_by_contract_and_day(spark, path)
+
+
+def load_profile_groups(spark: SparkSession, folder: str) -> DataFrame:
+    return load_profiles.load_profile_groups(read_table(spark, folder, "consumptions"))
