@@ -15,7 +15,6 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -231,10 +230,11 @@ def learn_grammar(documents: DataFrame, labels: DataFrame, most_labelled: int =
 def toxicity(text: Column | str, grammar: Grammar) -> Column:
     """The probability that a text is toxic. A NULL text is an empty one."""
 
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        rows = np.array([features(t, grammar) for t in texts]).reshape(len(texts), FEATURES)
-        return pd.Series(scores(rows, grammar.worth))
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        # One text at a time leaves the Arrow batch, which may hold very long ones.
+        rows = np.array([features(t.as_py(), grammar) for t in texts]).reshape(len(texts), FEATURES)
+        return pa.array(scores(rows, grammar.worth))
 
     return score(text)
 
