@@ -61,7 +61,7 @@ def fingerprint_documents(documents: DataFrame, words_per_shingle: int = 4) -> D
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            prints = [shingle_fingerprint(t, words_per_shingle) for t in batch.column(1).to_pylist()]
+            prints = [shingle_fingerprint(t.as_py(), words_per_shingle) for t in batch.column(1)]
             signed = pa.array(np.array(prints, dtype=np.uint64).view(np.int64))
             yield pa.RecordBatch.from_arrays([batch.column(0), signed], ["doc_id", "fingerprint"])
 

@@ -131,7 +131,7 @@ def write_token_files(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, offset = WordEncoder(vocabulary), 0
         end = np.uint32(end_id).astype("<u4").tobytes()
-        rows = ((k, t or "") for b in batches for k, t in zip(b.column(0), b.column(1).to_pylist()))
+        rows = ((k, t.as_py() or "") for b in batches for k, t in zip(b.column(0), b.column(1)))
         for group in _batches(rows, lambda row: len(row[1])):
             encoded = [ids + end for ids in encoder.encode([text for _, text in group])]
             counts = np.array([len(e) // 4 for e in encoded], dtype=np.int64)

@@ -166,8 +166,8 @@ def _term_counts(labelled: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts = (Counter(), Counter())
-            for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                counts[toxic].update(terms(text))
+            for text, toxic in zip(batch.column(0), batch.column(1).to_pylist()):
+                counts[toxic].update(terms(text.as_py()))
             found = list(counts[0].keys() | counts[1].keys())
             yield pa.RecordBatch.from_arrays(
                 [pa.array(found, pa.string()), *(pa.array([c[t] for t in found], pa.int64()) for c in (counts[1], counts[0]))],
@@ -189,7 +189,7 @@ def _map_features(frame: DataFrame, keep: str, grammar: Grammar) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [features(t, grammar) for t in batch.column(1).to_pylist()]
+            rows = [features(t.as_py(), grammar) for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.list_(pa.float64()))], [keep, "features"])
 
     kind = frame.schema[keep].dataType.simpleString()
