@@ -26,9 +26,9 @@ from gridledger.plans import dashboard, month_close, publishing, refresh
 from gridledger.sinks import catalog, storage
 from gridledger.sinks.workspace import run_folder
 from gridledger.sources import feed, history, ingest, integrity, references
-from gridledger.sources.schema import CONSUMPTIONS, SCHEMAS
+from gridledger.sources.schema import CONSUMPTIONS, METER_FEED, SCHEMAS
 from gridledger.sources.tables import Tables, read_feed, read_table, read_tables
-from gridledger.streaming import feed_streams
+from gridledger.streaming import bill_streams, feed_streams, reading_periods
 
 RUN_DATE = "2025-01-01"
 AVAILABLE_NOW = {"availableNow": True}
@@ -578,6 +578,32 @@ def stream_late_readings(spark: SparkSession, folder: str) -> DataFrame:
     return _read_or_empty(spark, f"{root}/late", schema)
 
 
+def _ended_stream(spark: SparkSession, folder: str, name: str, closing: DataFrame, root: str) -> DataFrame:
+    """A stored table as a stream that ends with the row ``closing``.
+
+    All files come in one micro-batch, so none is late, whatever their order.
+    The table may be one file or a folder: a pattern matches both.
+    """
+    closing.write.parquet(f"{root}/closing/{name}")
+    stream = spark.readStream.schema(SCHEMAS.get(name, METER_FEED))
+    return stream.parquet(f"{folder.rstrip('/')}/{name}[.]parquet").union(stream.parquet(f"{root}/closing/{name}"))
+
+
+def stream_unpaid_bills(spark: SparkSession, folder: str) -> DataFrame:
+    root = run_folder(spark, "stream_unpaid_bills")
+    bills = _ended_stream(spark, folder, "bills", bill_streams.closing_bills(spark), root)
+    payments = _ended_stream(spark, folder, "payments", bill_streams.closing_payments(spark), root)
+    _await([bill_streams.start_unpaid_bills(bills, payments, f"{root}/bills", f"{root}/checkpoint", AVAILABLE_NOW)])
+    return spark.read.schema(bill_streams.UNPAID_BILLS_SCHEMA).parquet(f"{root}/bills")
+
+
+def stream_reading_periods(spark: SparkSession, folder: str) -> DataFrame:
+    root = run_folder(spark, "stream_reading_periods")
+    feed = _ended_stream(spark, folder, "meter_feed", reading_periods.closing_feed(spark), root)
+    _await([reading_periods.start_reading_periods(feed, f"{root}/periods", f"{root}/checkpoint", AVAILABLE_NOW)])
+    return spark.read.schema(reading_periods.READING_PERIODS_SCHEMA).parquet(f"{root}/periods")
+
+
 
 # Single readings
 
