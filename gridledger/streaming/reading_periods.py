@@ -12,7 +12,7 @@ written too, and never reaches the result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -49,7 +49,7 @@ def reading_periods(feed: DataFrame, gap_hours: int = 24, max_delay_days: int =
     return periods.select("meter_id", _wall_clock("_from").alias("desde"), _wall_clock("_to").alias("hasta"), "horas_leidas")
 
 
-def _wall_clock(instant: str):
+def _wall_clock(instant: str) -> Column:
     """The zone-less time that a UTC clock shows at ``instant``, whatever the session's time zone."""
     return ntz("1970-01-01 00:00:00") + F.make_dt_interval(secs=F.unix_seconds(instant).cast("decimal(18,6)"))
 
