@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridledger.functions.expressions import calendar_day, id_list_summary, label_in, live_filter
+from gridledger.functions.joins import deal_by
 from gridledger.sources.tables import Tables
 
 REPORT_COLUMNS = ("categoria", "regla", "registros_problematicos", "severidad", "elementos_afectados")
@@ -117,6 +118,11 @@ def _duplicate_key(strict: bool) -> Column:
     )
 
 
+def _keyed_readings(consumptions: DataFrame, live: str, strict: bool) -> DataFrame:
+    """``kwh`` and the duplicate key of the chosen readings, equal keys in one task."""
+    return deal_by(consumptions.where(live_filter(live)).select("kwh", _duplicate_key(strict).alias("_key")), "_key")
+
+
 def reading_checks(
     consumptions: DataFrame, max_kwh: float = 15000, live: str = "null", strict: bool = False
 ) -> DataFrame:
@@ -124,10 +130,10 @@ def reading_checks(
 
     Both checks read the same rows, so one scan and one aggregate serve both.
     """
-    return consumptions.where(live_filter(live)).agg(
+    return _keyed_readings(consumptions, live, strict).agg(
         F.count_if(F.col("kwh") < 0).alias("neg"),
         F.count_if(F.col("kwh") > F.lit(max_kwh)).alias("ext"),
-        (F.count(F.lit(1)) - F.count_distinct(_duplicate_key(strict))).alias("surplus"),
+        (F.count(F.lit(1)) - F.count_distinct("_key")).alias("surplus"),
     )
 
 
@@ -212,8 +218,8 @@ def dq_duplicate_readings(
     collide. ``strict=True`` compares the four values themselves, NULL equal
     to NULL.
     """
-    readings = consumptions.where(live_filter(live))
-    counts = readings.agg((F.count(F.lit(1)) - F.count_distinct(_duplicate_key(strict))).alias("surplus"))
+    readings = _keyed_readings(consumptions, live, strict)
+    counts = readings.agg((F.count(F.lit(1)) - F.count_distinct("_key")).alias("surplus"))
     return _duplicates_row(counts)
 
 
