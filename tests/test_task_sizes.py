@@ -2,6 +2,7 @@
 
 from edge_tables import edge_tables
 
+from gridledger.operators.consumption import consumption_by_contract_month
 from gridledger.operators.quality import dq_duplicate_readings_live
 
 
@@ -16,3 +17,9 @@ def _below_last_shuffle(df):
 
 def test_duplicate_readings_are_not_collected_before_the_shuffle(spark):
     assert "Aggregate" not in _below_last_shuffle(dq_duplicate_readings_live(edge_tables(spark).consumptions))
+
+
+def test_monthly_consumption_shuffles_readings_once_and_uncollected(spark):
+    monthly = consumption_by_contract_month(edge_tables(spark).consumptions)
+    assert _plan(monthly).count("Exchange") == 1
+    assert "Aggregate" not in _below_last_shuffle(monthly)
