@@ -1,9 +1,12 @@
 """Plans that keep the rows, the memory and the shuffles of a task small on large tables."""
 
+import re
+
 from edge_tables import edge_tables
 
 from gridledger.operators.consumption import consumption_by_contract_month
 from gridledger.operators.quality import dq_duplicate_readings_live
+from gridledger.sinks import storage
 
 
 def _plan(df):
@@ -15,6 +18,11 @@ def _below_last_shuffle(df):
     return _plan(df).rsplit("Exchange hashpartitioning", 1)[1]
 
 
+def test_no_task_reads_a_whole_strip_of_contracts(spark):
+    cut = _plan(storage.in_contract_and_day_files(edge_tables(spark).consumptions, files=64))
+    assert re.findall(r"rangepartitioning\(.*?, (\d+)\)", cut) == ["64", "64"]
+
+
 def test_duplicate_readings_are_not_collected_before_the_shuffle(spark):
     assert "Aggregate" not in _below_last_shuffle(dq_duplicate_readings_live(edge_tables(spark).consumptions))
 
