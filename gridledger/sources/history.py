@@ -63,9 +63,10 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
     """All versions with ``valido_desde`` and ``valido_hasta``, which is NULL for the last one of each reading.
 
     A stored reading that was loaded only when its feed had already arrived
-    repeats what the feed said and is left out.
+    repeats what the feed said and is left out. The versions are shuffled once,
+    by reading, which serves every step.
     """
-    versions = one_per_arrival(spark.read.schema(VERSIONS).parquet(path))
+    versions = one_per_arrival(spark.read.schema(VERSIONS).parquet(path).repartition("id"))
     of_reading = Window.partitionBy("id")
     first_fed = F.min(F.when(F.col("from_feed"), F.col("valido_desde"))).over(of_reading)
     repeats = ~F.col("from_feed") & F.coalesce(F.col("valido_desde") >= F.col("_first_fed"), F.lit(False))

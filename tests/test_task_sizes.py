@@ -7,6 +7,7 @@ from edge_tables import edge_tables
 from gridledger.operators.consumption import consumption_by_contract_month
 from gridledger.operators.quality import dq_duplicate_readings_live
 from gridledger.sinks import storage
+from gridledger.sources import history
 
 
 def _plan(df):
@@ -31,3 +32,10 @@ def test_monthly_consumption_shuffles_readings_once_and_uncollected(spark):
     monthly = consumption_by_contract_month(edge_tables(spark).consumptions)
     assert _plan(monthly).count("Exchange") == 1
     assert "Aggregate" not in _below_last_shuffle(monthly)
+
+
+def test_history_is_shuffled_once(spark, tmp_path):
+    consumptions = edge_tables(spark).consumptions
+    loads = spark.createDataFrame([], "reading_id string, loaded_at timestamp_ntz")
+    history.start_history(consumptions, loads, f"{tmp_path}/versions")
+    assert _plan(history.read_history(spark, f"{tmp_path}/versions")).count("Exchange") == 1
