@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridledger.functions.expressions import calendar_day, exact_sum, live_filter
+from gridledger.functions.joins import deal_by
 from gridledger.sources.history import READING_HISTORY_SQL
 
 BILLED_DAYS = 30
@@ -130,6 +131,7 @@ def rebilling_after_corrections(bills: DataFrame, history: DataFrame, days: int
     next one does. As a bill counts what was known at the end of the day after
     its cutoff, these changes are summed per contract, reading day and day of
     becoming known first; bills meet the sums on periods as long as the window.
+    The changes are shuffled once, by contract and period, for both steps.
     """
     def period(day: Column) -> Column:
         return F.floor(day / F.lit(days + 1))
@@ -137,19 +139,18 @@ def rebilling_after_corrections(bills: DataFrame, history: DataFrame, days: int
     # Versions known since ever count from before any bill.
     always = F.lit("0001-01-01").cast("date")
     live = history.where(live_filter() & F.col("contract_id").isNotNull() & F.col("date").isNotNull() & F.col("kwh").isNotNull())
-    begin = live.select("contract_id", "date", F.coalesce(calendar_day("valido_desde"), always).alias("_known"), "kwh")
-    end = live.where(F.col("valido_hasta").isNotNull()).select("contract_id", "date", calendar_day("valido_hasta"), 0 - F.col("kwh"))
-    changes = (
-        begin.union(end).groupBy("contract_id", F.unix_date(calendar_day("date")).alias("_day"), "_known").agg(exact_sum("kwh").alias("_kwh"))
-        .withColumn("_period", period(F.col("_day")))
-    )
+    begin = F.struct(F.coalesce(calendar_day("valido_desde"), always).alias("_known"), F.col("kwh").alias("_change"))
+    end = F.struct(calendar_day("valido_hasta").alias("_known"), (0 - F.col("kwh")).alias("_change"))
+    day = F.unix_date(calendar_day("date"))
+    changes = live.select("contract_id", day.alias("_day"), period(day).alias("_period"), F.inline(F.array(begin, end))).where(F.col("_known").isNotNull())
+    daily = deal_by(changes, "contract_id", "_period").groupBy("contract_id", "_period", "_day", "_known").agg(exact_sum("_change").alias("_kwh"))
     cutoff = F.unix_date(calendar_day("cuttoff_date"))
     windows = bills.where(F.col("contract_id").isNotNull() & F.col("cuttoff_date").isNotNull()).select(
         "id", "contract_id", cutoff.alias("_end"), F.explode(F.array_distinct(F.array(period(cutoff - days), period(cutoff)))).alias("_period")
     )
     in_time = F.unix_date("_known") <= F.col("_end") + 1
     energy = (
-        windows.join(changes, ["contract_id", "_period"]).where(F.col("_day").between(F.col("_end") - days, F.col("_end")))
+        windows.join(daily, ["contract_id", "_period"]).where(F.col("_day").between(F.col("_end") - days, F.col("_end")))
         .groupBy("id").agg(
             F.coalesce(exact_sum(F.when(in_time, F.col("_kwh"))), F.lit(0.0)).alias("kwh_facturado"), exact_sum("_kwh").alias("kwh_actual")
         ).where("kwh_facturado <> kwh_actual")
